@@ -144,3 +144,41 @@ def update_itemsets(store: SnapshotStore, batch_id: int, mined: DataFrame | None
     if mined is None or n_baskets == 0:
         return store.write(batch_id, old)
     return store.write(batch_id, merge_itemsets(old, mined, merged_min_support))
+
+
+def replay_batches(store: SnapshotStore, baskets: DataFrame, batch_ids: list[int], *,
+                   fraction: str, floor: int = 5, initial: DataFrame | None = None,
+                   batch_col: str = "batch_no", until: int | None = None) -> SnapshotStore:
+    """Carry the state through ``batch_ids`` in ascending order.
+
+    Snapshot 0 is ``initial`` (the imported state).  Batch b is mined with
+    ``max(floor, ceil(fraction * N_b))`` and merged with the same value as
+    the merged minimum support.  The batches still to do are mined together
+    in one grouped pass, since mining a batch does not depend on the state;
+    the merges then run in batch order, each reading the newest complete
+    snapshot before it.  Batches with a complete snapshot are skipped, and
+    ``until`` stops after that batch.
+    """
+    from rulegrove.operators.itemsets import frequent_itemsets, relative_thresholds
+    from rulegrove.session import materialize
+
+    spark = store.spark
+    if not store.has(0):
+        store.write(0, initial if initial is not None else empty_itemsets(spark))
+    done = store.complete()
+    pending = [b for b in sorted(batch_ids)
+               if b not in done and b != 0 and (until is None or b <= until)]
+    if not pending:
+        return store
+    todo = baskets.where(F.col(batch_col).isin(pending)).select(batch_col, "items")
+    thresholds = materialize(relative_thresholds(todo, [batch_col], fraction, floor),
+                             "batch-thresholds")
+    # One row per batch still to do.
+    limits = {r[batch_col]: (r["n"], r["min_support"]) for r in thresholds.collect()}
+    mined = frequent_itemsets(todo, thresholds, group_cols=[batch_col])
+    mined = materialize(mined, "batch-itemsets")
+    for b in pending:
+        n_b, m_b = limits.get(b, (0, floor))
+        update_itemsets(store, b, mined.where(F.col(batch_col) == b).select("items", "support"),
+                        int(m_b), n_baskets=int(n_b))
+    return store
