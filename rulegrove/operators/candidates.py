@@ -104,9 +104,11 @@ def count_support(baskets: DataFrame, chosen: DataFrame, *,
     by_item = broadcast_if_small(
         sets.select(*g, "_set", F.size("items").alias("_need"),
                     F.explode("items").alias("item")), None)
-    held = baskets.select(*g, *by, F.monotonically_increasing_id().alias("_tid"),
-                          F.explode(F.array_distinct("items")).alias("item"))
-    held = materialize(held, "basket-items")
+    # The basket id is assigned before the explode, so every item of one
+    # basket carries the same id, and written once so it never changes.
+    numbered = baskets.select(*g, *by, F.monotonically_increasing_id().alias("_tid"), "items")
+    held = materialize(numbered.select(*g, *by, "_tid", F.explode(F.array_distinct("items")).alias("item")),
+                       "basket-items")
     contained = (held.join(by_item, [*g, "item"])
                  .groupBy("_tid", *by, "_set", "_need").agg(F.count(F.lit(1)).alias("_have"))
                  .where(F.col("_have") == F.col("_need")))

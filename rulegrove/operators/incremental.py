@@ -62,11 +62,18 @@ def sum_itemsets(itemsets: DataFrame, group_cols: list[str] | None = None) -> Da
 
 
 class SnapshotStore:
-    """Immutable itemset snapshots, one per batch id, below ``path``."""
+    """Immutable snapshots, one per batch id, below ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    By default a snapshot holds ``items`` and ``support``; with
+    ``columns=None`` it keeps whatever columns it is given, which makes the
+    store an exactly-once sink for per-batch outputs of a stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str,
+                 columns: tuple[str, ...] | None = ("items", "support")):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.columns = columns
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         root = self._Path(self.path)
@@ -109,20 +116,25 @@ class SnapshotStore:
     def write(self, batch_id: int, itemsets: DataFrame) -> DataFrame:
         """Write a snapshot to a new folder and mark it complete."""
         folder = f"{self.path}/{_PREFIX}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        itemsets.select("items", "support").write.mode("errorifexists").parquet(folder)
+        out = itemsets.select(*self.columns) if self.columns else itemsets
+        out.write.mode("errorifexists").parquet(folder)
         self._fs.create(self._Path(folder, _MARKER), False).close()
         return self.spark.read.parquet(folder)
 
-    def history(self) -> DataFrame:
-        """All complete snapshots as ``batch_no, items, support``."""
-        parts = [self.spark.read.parquet(folder).withColumn("batch_no", F.lit(b).cast("int"))
-                 for b, folder in sorted(self.complete().items())]
-        if not parts:
-            return self.spark.createDataFrame([], "batch_no int, items array<string>, support bigint")
+    def history(self, id_col: str = "batch_no") -> DataFrame:
+        """All complete snapshots, each row tagged with its batch id."""
+        complete = sorted(self.complete().items())
+        if not complete:
+            if self.columns != ("items", "support"):
+                raise ValueError(f"no complete snapshot below {self.path}")
+            return self.spark.createDataFrame(
+                [], f"{id_col} int, items array<string>, support bigint")
+        parts = [self.spark.read.parquet(folder).withColumn(id_col, F.lit(b).cast("int"))
+                 for b, folder in complete]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.select("batch_no", "items", "support")
+        return out.select(id_col, *[c for c in out.columns if c != id_col])
 
 
 def empty_itemsets(spark: SparkSession) -> DataFrame:

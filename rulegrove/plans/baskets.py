@@ -250,3 +250,38 @@ def late_baskets_per_batch_job(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("baskets"),
         F.count(F.when(loading_week("sold_at") < F.col("batch_no"), 1)).alias("late"),
         F.max(delay_days).cast("bigint").alias("max_delay_days"))
+
+
+def approx_item_supports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Items of at least 1% of baskets, from Misra-Gries summaries of
+    1,000 counters per task (estimates within 0.1% of the basket count)."""
+    from rulegrove.operators.sketches import heavy_items
+
+    return heavy_items(basket_table(spark, base), min_fraction=0.01, epsilon=0.001)
+
+
+def approx_distinct_items_per_store_job(spark: SparkSession, base: str) -> DataFrame:
+    baskets = basket_table(spark, base)
+    return (baskets.select("store_code", F.explode("items").alias("item"))
+            .groupBy("store_code")
+            .agg(F.approx_count_distinct("item", rsd=0.01).cast("bigint").alias("distinct_items")))
+
+
+def approx_basket_size_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    qs = [round(0.1 * i, 1) for i in range(1, 10)]
+    sized = basket_table(spark, base).select("batch_no", F.size("items").alias("size"))
+    per_batch = sized.groupBy("batch_no").agg(
+        F.percentile_approx("size", qs, 10000).alias("_est"))
+    return per_batch.select(
+        "batch_no",
+        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_est").alias("e")))
+        .alias("_z")).select("batch_no", F.col("_z.q").alias("q"),
+                             F.col("_z.e").cast("int").alias("size_estimate"))
+
+
+def sampled_frequent_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
+    from rulegrove.operators.sketches import sampled_itemsets
+
+    baskets = basket_table(spark, base)
+    _, s = basket_threshold(baskets)
+    return sampled_itemsets(baskets, s)

@@ -194,3 +194,25 @@ def per_site_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     t = materialize(relative_thresholds(baskets, ["site_code"], "0.05", SUPPORT_FLOOR),
                     "site-thresholds")
     return frequent_itemsets(baskets, t, group_cols=["site_code"])
+
+
+def predict_income_band_job(spark: SparkSession, base: str) -> DataFrame:
+    """Income band of the records of weeks 10 to 12, predicted by rules
+    mined from the valid records of weeks 1 to 9 (``field=value`` items)."""
+    from rulegrove.operators.classify import class_rules, predict
+
+    s = spec(spark, base, "household_v1")
+    labelled = prep.drop_invalid(records(spark, base), s, ["record_id", "batch_no"], qualify=True)
+    labelled = materialize(labelled, "labelled-records")
+    band = [f"income_band={x}" for x in INCOME_LABELS]
+    train = labelled.where(F.col("batch_no") <= 9).select(F.col("row_values").alias("items"))
+    n = train.count()
+    rules = class_rules(train, band, min_support_count(n, HOUSEHOLD_FRACTION, SUPPORT_FLOOR))
+    majority = (train.select(F.explode("items").alias("item")).where(F.col("item").isin(band))
+                .groupBy("item").count().orderBy(F.desc("count"), "item").first())
+    default = majority["item"] if majority else band[0]
+    test = labelled.where(F.col("batch_no") >= 10).select(
+        "record_id", F.filter("row_values", lambda x: ~x.startswith("income_band=")).alias("items"))
+    predicted = predict(test, rules, default)
+    return predicted.select("record_id",
+                            F.regexp_replace("predicted_band", "^income_band=", "").alias("predicted_band"))
