@@ -34,7 +34,8 @@ def misra_gries_summarizer(k: int):
     """
 
     def summarize(batches):
-        
+        import pandas as pd
+
         summary = pd.Series(dtype="int64")
         for pdf in batches:
             summary = summary.add(pdf["item"].value_counts(), fill_value=0).astype("int64")
