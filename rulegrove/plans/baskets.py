@@ -27,6 +27,66 @@ from rulegrove.sources.sinks import itemsets_text_frame, rules_text_frame
 # Minimum confidence of the basket rule jobs.
 BASKET_MIN_CONFIDENCE = 0.5
 
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the basket statistics; the tests compare the Spark jobs with them.
+# One basket per basket_id with its distinct non-empty tokens.
+_BASKET_ITEMS_SQL = """
+WITH basket AS (
+    SELECT basket_id, any_value(batch_no) AS batch_no, any_value(line) AS line
+    FROM basket_lines GROUP BY basket_id),
+token AS (
+    SELECT basket_id, batch_no, unnest(string_split(line, ',')) AS item
+    FROM basket WHERE line IS NOT NULL),
+basket_item AS (
+    SELECT DISTINCT basket_id, batch_no, item FROM token WHERE item <> '')
+"""
+
+READ_BASKETS_SQL = """
+WITH parsed AS (
+    SELECT basket_id, store_code, batch_no,
+           list_filter(string_split(line, ','), lambda x: x <> '') AS tokens
+    FROM basket_lines WHERE line IS NOT NULL)
+SELECT basket_id, store_code, batch_no,
+       list_sort(list_distinct(tokens)) AS items, len(tokens)::INTEGER AS n_tokens
+FROM parsed WHERE len(tokens) > 0
+"""
+
+ITEM_COUNTS_SQL = _BASKET_ITEMS_SQL + """
+SELECT item, count(*) AS support FROM basket_item GROUP BY item
+"""
+
+FREQUENT_ITEMS_SQL = _BASKET_ITEMS_SQL + """
+, threshold AS (
+    SELECT greatest(5, ceil(0.01 * count(DISTINCT basket_id))) AS s FROM basket_item)
+SELECT item, count(*) AS support FROM basket_item GROUP BY item
+HAVING count(*) >= (SELECT s FROM threshold)
+"""
+
+BASKET_SIZE_HISTOGRAM_SQL = _BASKET_ITEMS_SQL + """
+, sized AS (
+    SELECT b.basket_id, b.batch_no, count(i.item) AS size
+    FROM basket b LEFT JOIN basket_item i USING (basket_id)
+    GROUP BY b.basket_id, b.batch_no)
+SELECT batch_no, size::INTEGER AS size, count(*) AS baskets FROM sized GROUP BY batch_no, size
+"""
+
+ITEM_COUNTS_BY_BATCH_SQL = _BASKET_ITEMS_SQL + """
+, per_batch AS (
+    SELECT batch_no, count(DISTINCT basket_id) AS n FROM basket_item GROUP BY batch_no)
+SELECT batch_no, item, count(*) AS support, count(*) / any_value(n) AS share
+FROM basket_item JOIN per_batch USING (batch_no) GROUP BY batch_no, item
+"""
+
+LATE_BASKETS_PER_BATCH_SQL = """
+WITH basket AS (
+    SELECT DISTINCT basket_id, batch_no, sold_at, loaded_at FROM basket_lines)
+SELECT batch_no, count(*) AS baskets,
+       count(*) FILTER (WHERE floor(epoch(sold_at - TIMESTAMP '2026-01-05') / 604800) + 1 < batch_no)
+           AS late,
+       max(floor(epoch(loaded_at - sold_at) / 86400))::BIGINT AS max_delay_days
+FROM basket GROUP BY batch_no
+"""
+
 
 def read_baskets_job(spark: SparkSession, base: str) -> DataFrame:
     """Every basket line with at least one token, redelivered copies
