@@ -22,6 +22,7 @@ from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_table
                                     basket_threshold, table)
 from rulegrove.session import materialize, new_output_dir
 from rulegrove.sources.baskets import parse_basket_lines
+from rulegrove.sources.itemsets import STORED_ITEMSETS_SQL
 from rulegrove.sources.sinks import itemsets_text_frame, rules_text_frame
 
 # Minimum confidence of the basket rule jobs.
@@ -257,6 +258,18 @@ def weekly_basket_rules_job(spark: SparkSession, base: str) -> DataFrame:
     return association_rules(found, BASKET_MIN_CONFIDENCE, group_cols=["batch_no"])
 
 
+# Reference SQL for count_support: each distinct stored basket itemset
+# against every basket, support 0 when no basket holds it.
+COUNT_SUPPORT_SQL = _BASKET_ITEMS_SQL + """
+, basket_set AS (SELECT basket_id, list(item) AS items FROM basket_item GROUP BY basket_id),
+stored AS (""" + STORED_ITEMSETS_SQL + """),
+chosen AS (SELECT DISTINCT items FROM stored WHERE state_name = 'baskets')
+SELECT c.items, count(b.basket_id) AS support
+FROM chosen c LEFT JOIN basket_set b ON list_has_all(b.items, c.items)
+GROUP BY c.items
+"""
+
+
 def count_support_job(spark: SparkSession, base: str) -> DataFrame:
     """Support, in all current baskets, of every itemset of the stored basket state."""
     from rulegrove.plans.tables import stored_itemsets

@@ -30,6 +30,11 @@ def records(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "survey_records")
 
 
+# Reference SQL (DuckDB dialect) for strip_quotes.
+STRIP_QUOTES_SQL = "SELECT record_id, " + ", ".join(
+    f"replace({f}, '\"', '') AS {f}" for f in SURVEY_FIELDS) + " FROM survey_records"
+
+
 def strip_quotes_job(spark: SparkSession, base: str) -> DataFrame:
     r = records(spark, base).select("record_id", *SURVEY_FIELDS)
     return prep.strip_quotes(r, SURVEY_FIELDS)

@@ -23,7 +23,8 @@ from rulegrove.plans.baskets import BASKET_MIN_CONFIDENCE, all_frequent_itemsets
 from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_table,
                                     basket_threshold, spec, stored_itemsets, table)
 from rulegrove.session import materialize, new_output_dir
-from rulegrove.sources.itemsets import parse_itemset_lines, quarantined_itemset_lines
+from rulegrove.sources.itemsets import (STORED_ITEMSETS_SQL, parse_itemset_lines,
+                                        quarantined_itemset_lines)
 from rulegrove.sources.sinks import rules_text_frame
 
 HOUSEHOLD_STATE_FRACTION = "0.02"
@@ -32,6 +33,16 @@ HOUSEHOLD_STATE_MIN_CONFIDENCE = 0.3
 
 # ---------------------------------------------------------------- stored lines
 
+# Reference SQL (DuckDB dialect) for the stored-line jobs.
+READ_ITEMSETS_SQL = STORED_ITEMSETS_SQL
+
+CANONICAL_ITEMSETS_SQL = "WITH stored AS (" + STORED_ITEMSETS_SQL + """)
+SELECT state_name, items, count(*) AS lines, sum(support)::BIGINT AS total_support,
+       bool_and(level = len(items)) AS levels_agree
+FROM stored GROUP BY state_name, items
+"""
+
+
 def read_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     """Readable stored lines of all states and levels; unreadable ones are
     written to a quarantine table with their file and reason."""

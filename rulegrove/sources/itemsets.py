@@ -15,6 +15,23 @@ from rulegrove.functions.expressions import canonical_items, split_items
 
 _LAST_TAB = r"(?s)^(.*)\t([^\t]*)$"
 
+# Reference SQL (DuckDB dialect) for the readable lines of the
+# ``stored_itemsets`` table: state_name, file_name, level, items, support.
+STORED_ITEMSETS_SQL = """
+WITH cut AS (
+    SELECT state_name, file_name, level,
+           regexp_extract(line, '(?s)^(.*)\t([^\t]*)$', 1) AS head,
+           regexp_extract(line, '(?s)^(.*)\t([^\t]*)$', 2) AS tail
+    FROM stored_itemsets WHERE contains(line, chr(9))),
+parsed AS (
+    SELECT state_name, file_name, level, tail, TRY_CAST(tail AS BIGINT) AS support,
+           list_sort(list_distinct(list_filter(string_split(head, ','), lambda x: x <> '')))
+               AS items
+    FROM cut)
+SELECT state_name, file_name, level, items, support FROM parsed
+WHERE regexp_full_match(tail, '[0-9]+') AND support >= 1 AND len(items) > 0
+"""
+
 
 def itemset_line_status(df: DataFrame, *, line_col: str = "line") -> DataFrame:
     """Add ``items``, ``support`` and ``reason`` (NULL for readable lines)."""
