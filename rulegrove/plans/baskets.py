@@ -284,7 +284,7 @@ def basket_size_histogram_job(spark: SparkSession, base: str) -> DataFrame:
     from rulegrove.functions.expressions import split_items
 
     raw = table(spark, base, "basket_lines").select("basket_id", "batch_no", "line")
-    sized = raw.dropDuplicates(["basket_id"]).select(
+    sized = raw.distinct().select(
         "batch_no", F.coalesce(F.size(F.array_distinct(split_items("line"))), F.lit(0)).alias("size"))
     sized = sized.withColumn("size", F.greatest(F.col("size"), F.lit(0)))
     return sized.groupBy("batch_no", "size").agg(F.count(F.lit(1)).alias("baskets"))
@@ -317,7 +317,7 @@ def late_baskets_per_batch_job(spark: SparkSession, base: str) -> DataFrame:
     from rulegrove.plans.weeks import loading_week, whole_days_between
 
     raw = (table(spark, base, "basket_lines").select("basket_id", "batch_no", "sold_at", "loaded_at")
-           .dropDuplicates(["basket_id"]))
+           .distinct())
     delay_days = whole_days_between("sold_at", "loaded_at")
     return raw.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("baskets"),

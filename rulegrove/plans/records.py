@@ -16,6 +16,12 @@ from rulegrove.sources.sinks import basket_text
 _LINE_KEYS = ["line_id", "batch_no"]
 
 
+def _distinct_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Each line id once.  Copies of a line id are exact, so this is a
+    whole-row distinct over the needed columns, collapsed on the map side."""
+    return lines.select(*_LINE_KEYS, *(extra or []), "line").distinct()
+
+
 def read_records_job(spark: SparkSession, base: str) -> DataFrame:
     """Lines with exactly eleven fields as positional string columns,
     redelivered copies and header lines included."""
@@ -27,7 +33,7 @@ def parsed_record_lines(spark: SparkSession, base: str,
                         lines: DataFrame | None = None) -> DataFrame:
     """Eleven-field lines, each line id once."""
     src = lines if lines is not None else table(spark, base, "record_lines")
-    return parse_record_lines(src.dropDuplicates(["line_id"]), SURVEY_FIELDS, keep=_LINE_KEYS)
+    return parse_record_lines(_distinct_lines(src), SURVEY_FIELDS, keep=_LINE_KEYS)
 
 
 def line_rejection_reason(line: Column, s: ColumnSpec) -> Column:
@@ -45,7 +51,7 @@ def line_rejection_reason(line: Column, s: ColumnSpec) -> Column:
 
 def rejected_lines(lines: DataFrame, s: ColumnSpec) -> DataFrame:
     """Distinct line ids whose line is rejected, with the reason."""
-    return (lines.dropDuplicates(["line_id"])
+    return (_distinct_lines(lines, ["file_name", "line_no"])
             .select("line_id", "batch_no", "file_name", "line_no",
                     line_rejection_reason(F.col("line"), s).alias("reason"))
             .where(F.col("reason").isNotNull()))
@@ -53,7 +59,7 @@ def rejected_lines(lines: DataFrame, s: ColumnSpec) -> DataFrame:
 
 def prepared_record_lines(lines: DataFrame, s: ColumnSpec) -> DataFrame:
     """Distinct prepared rows per batch, with their text line."""
-    fields = parse_record_lines(lines.dropDuplicates(["line_id"]), SURVEY_FIELDS, keep=_LINE_KEYS)
+    fields = parse_record_lines(_distinct_lines(lines), SURVEY_FIELDS, keep=_LINE_KEYS)
     rows = prep.prepare(fields, s, batch_cols=["batch_no"])
     return rows.select("batch_no", "row_values", basket_text(rows, "row_values").alias("line"))
 

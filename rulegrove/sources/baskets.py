@@ -25,13 +25,15 @@ def parse_basket_lines(df: DataFrame, *, line_col: str = "line",
                     F.size("_tokens").alias("n_tokens")))
 
 
-def distinct_baskets(df: DataFrame, id_col: str = "basket_id") -> DataFrame:
-    """One row per basket id; redelivered copies carry equal values.
+def distinct_baskets(df: DataFrame) -> DataFrame:
+    """One row per basket id, for rows whose redelivered copies are exact.
 
-    ``dropDuplicates`` aggregates partially before its shuffle, so a basket
-    delivered many times is collapsed on the map side.
+    With exact copies one row per id is a whole-row ``distinct``: a hash
+    aggregate keyed by the row itself, which collapses copies on the map
+    side and needs no sort (keeping "any row per id" of string columns
+    would plan a sort-based aggregate instead).
     """
-    return df.dropDuplicates([id_col])
+    return df.distinct()
 
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
