@@ -85,12 +85,21 @@ def association_rules(itemsets: DataFrame, min_confidence: float, *,
 def top_rules_per_consequent(rules: DataFrame, n: int = 3) -> DataFrame:
     """Rules whose rank within their consequent is at most ``n``; the rank is
     1 + the number of rules of that consequent with a strictly higher
-    confidence, so ties share a rank and are all kept."""
+    confidence, so ties share a rank and are all kept.
+
+    The ranking runs over ``(consequent, confidence)`` pairs counted on the
+    map side first, so a consequent holding a large share of the rules
+    sorts only its distinct confidences; the rules then join the kept
+    pairs (at most ``n`` per consequent).
+    """
     from pyspark.sql.window import Window
 
-    w = Window.partitionBy("consequent").orderBy(F.col("confidence").desc())
-    return (rules.withColumn("rank", F.rank().over(w))
-            .where(F.col("rank") <= n)
+    values = rules.groupBy("consequent", "confidence").agg(F.count(F.lit(1)).alias("_n"))
+    higher = (Window.partitionBy("consequent").orderBy(F.col("confidence").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rank = (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int")
+    kept = values.withColumn("rank", rank).where(F.col("rank") <= n).drop("_n")
+    return (rules.join(broadcast_if_small(kept), ["consequent", "confidence"])
             .select("consequent", "antecedent", "confidence", "rank"))
 
 

@@ -71,3 +71,23 @@ def test_recommend_suggests_missing_consequents(spark):
                                     "basket_id long, items array<string>")
     got = {(r.basket_id, r.item): r.score for r in recommend(baskets, rules).collect()}
     assert got == {(1, "b"): 0.9, (1, "d"): 0.6}
+
+
+def test_top_rules_match_brute_force_ranking(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for c in range(5):
+        for a in range(40 if c == 0 else 6):  # consequent 0 holds most rules
+            rows.append(([f"a{a}"], [f"c{c}"], rng.choice([0.5, 0.6, 0.75, 0.8, 1.0])))
+    rules = spark.createDataFrame(rows, "antecedent array<string>, consequent array<string>, "
+                                        "confidence double")
+    expected = set()
+    for ante, cons, conf in rows:
+        rank = 1 + sum(1 for _, c2, f2 in rows if c2 == cons and f2 > conf)
+        if rank <= 3:
+            expected.add((ante[0], cons[0], conf, rank))
+    got = {(r.antecedent[0], r.consequent[0], r.confidence, r.rank)
+           for r in top_rules_per_consequent(rules, 3).collect()}
+    assert got == expected
