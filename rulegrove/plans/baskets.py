@@ -299,16 +299,23 @@ def item_counts_by_batch_job(spark: SparkSession, base: str) -> DataFrame:
                     (F.col("support").cast("double") / F.col("_n").cast("double")).alias("share")))
 
 
+# Reference SQL for item_variants.
+ITEM_VARIANTS_SQL = _BASKET_ITEMS_SQL + """
+, counts AS (SELECT item, count(*) AS support FROM basket_item GROUP BY item),
+keyed AS (SELECT lower(trim(item, ' ')) AS variant_key, item, support FROM counts)
+SELECT variant_key, item, support FROM keyed
+WHERE variant_key IN (SELECT variant_key FROM keyed GROUP BY variant_key HAVING count(*) > 1)
+"""
+
+
 def item_variants_job(spark: SparkSession, base: str) -> DataFrame:
     """Distinct items sharing a trimmed, lower-cased variant key with
     another item, and their supports."""
-    from pyspark.sql.window import Window
-
     counts = item_counts(basket_table(spark, base))
     keyed = counts.withColumn("variant_key", F.lower(F.trim(F.col("item"))))
-    w = Window.partitionBy("variant_key")
-    return (keyed.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1)
-            .select("variant_key", "item", "support"))
+    shared = (keyed.groupBy("variant_key").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("variant_key"))
+    return keyed.join(shared, "variant_key", "left_semi").select("variant_key", "item", "support")
 
 
 def late_baskets_per_batch_job(spark: SparkSession, base: str) -> DataFrame:

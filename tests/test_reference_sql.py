@@ -18,6 +18,7 @@ CASES = {
     "item_counts_by_batch": (B.item_counts_by_batch_job, B.ITEM_COUNTS_BY_BATCH_SQL),
     "late_baskets_per_batch": (B.late_baskets_per_batch_job, B.LATE_BASKETS_PER_BATCH_SQL),
     "count_support": (B.count_support_job, B.COUNT_SUPPORT_SQL),
+    "item_variants": (B.item_variants_job, B.ITEM_VARIANTS_SQL),
     "read_itemsets": (S.read_itemsets_job, S.READ_ITEMSETS_SQL),
     "canonical_itemsets": (S.canonical_itemsets_job, S.CANONICAL_ITEMSETS_SQL),
     "strip_quotes": (H.strip_quotes_job, H.STRIP_QUOTES_SQL),
