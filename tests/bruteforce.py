@@ -32,3 +32,83 @@ def rules(itemsets, min_confidence):
                 if a in itemsets and sx / itemsets[a] >= min_confidence:
                     out[(a, tuple(i for i in x if i not in a))] = sx / itemsets[a]
     return out
+
+
+# Column-spec rules for survey records, written directly from their
+# definition: quotes removed everywhere, Delete fields ignored, exact domain
+# membership, integers binned by the first matching bin.
+SURVEY_FIELDS = ["respondent_ref", "age", "sex", "marital", "occupation", "hours_week",
+                 "children", "tenure", "channel", "region", "income_band"]
+
+
+def parse_spec(lines):
+    """``{position: (kind, cells)}`` from ``(position, spec_line)`` pairs."""
+    out = {}
+    for pos, line in lines:
+        cells = line.replace('"', "").split(",")
+        out[pos] = (cells[0], cells[1:])
+    return out
+
+
+def _bins(cells):
+    import re
+
+    bins = []
+    for cell in cells:
+        if cell == "":
+            break
+        label, rule = cell.split(":", 1)
+        m = re.fullmatch(r"([<>=])-(-?\d+)", rule)
+        if m:
+            bins.append((label, m.group(1), int(m.group(2)), None))
+            continue
+        lo, hi = re.fullmatch(r"(-?\d+)-(-?\d+)", rule).groups()
+        bins.append((label, "range", int(lo), int(hi)))
+    return bins
+
+
+def bin_label(cells, raw):
+    import re
+
+    if raw is None:
+        return None
+    v = raw.replace('"', "").strip(" ")
+    if not re.fullmatch(r"-?[0-9]+", v):
+        return None
+    v = int(v)
+    for label, op, a, b in _bins(cells):
+        if ((op == "<" and v < a) or (op == ">" and v > a) or (op == "=" and v == a)
+                or (op == "range" and a <= v <= b)):
+            return label
+    return None
+
+
+def judge_field(kind, cells, raw):
+    """``(value, reason)``: the prepared value, or None and why not."""
+    import re
+
+    if raw is None or raw.replace('"', "") == "":
+        return None, "missing"
+    if kind == "Alphanumeric":
+        v = raw.replace('"', "")
+        return (v, None) if v in cells else (None, "not_in_domain")
+    if not re.fullmatch(r"-?[0-9]+", raw.replace('"', "").strip(" ")):
+        return None, "not_integer"
+    label = bin_label(cells, raw)
+    return (label, None) if label is not None else (None, "no_bin")
+
+
+def prepare_record(spec, record):
+    """``(row_values, None)`` for a valid record, else ``(None, (position,
+    field, reason))`` for its first invalid kept field."""
+    values = []
+    for pos in sorted(spec):
+        kind, cells = spec[pos]
+        if kind == "Delete":
+            continue
+        field = SURVEY_FIELDS[pos - 1]
+        value, reason = judge_field(kind, cells, record[field])
+        if reason is not None:
+            return None, (pos, field, reason)
+        values.append(value)
+    return values, None
