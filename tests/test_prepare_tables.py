@@ -58,3 +58,71 @@ def test_discretize_and_domain(spark, data_dir, folder):
         expected[r["record_id"]] = (region, region is not None and region != "" and region in domain)
     got = {r.record_id: (r.region, r.valid) for r in H.validate_domain_job(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_summaries_of_preparation(spark, data_dir, folder):
+    from collections import Counter
+
+    base, spec, records = _load(data_dir, folder)
+    received, valid, distinct, rej = Counter(), Counter(), {}, Counter()
+    bins, ood = Counter(), Counter()
+    for r in records:
+        b = r["batch_no"]
+        received[b] += 1
+        values, why = prepare_record(spec, r)
+        if why is None:
+            valid[b] += 1
+            distinct.setdefault(b, set()).add(tuple(values))
+        else:
+            rej[(b, why[1], why[2])] += 1
+        for pos, (kind, cells) in spec.items():
+            field = SURVEY_FIELDS[pos - 1]
+            if kind == "Integer":
+                bins[(field, bin_label(cells, r[field]))] += 1
+            elif kind == "Alphanumeric":
+                v = r[field].replace('"', "") if r[field] is not None else None
+                if v not in cells:
+                    ood[(field, v)] += 1
+
+    got = {r.batch_no: (r.received, r.valid, r.distinct_rows)
+           for r in H.duplicate_rate_per_batch_job(spark, base).collect()}
+    assert got == {b: (received[b], valid[b], len(distinct.get(b, ()))) for b in received}
+
+    expected = {(b, f, why): (n, None) for (b, f, why), n in rej.items()}
+    for b in received:
+        expected[(b, "all", "all")] = (sum(n for (bb, _, _), n in rej.items() if bb == b), received[b])
+    got = {(r.batch_no, r.field, r.reason): (r.rejected, r.received)
+           for r in H.rejection_summary_job(spark, base).collect()}
+    assert got == expected
+
+    got = {(r.field, r.label): r.records for r in H.bin_label_counts_job(spark, base).collect()}
+    assert got == dict(bins)
+    got = {(r.field, r.value): r.records for r in H.out_of_domain_values_job(spark, base).collect()}
+    assert got == dict(ood)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_whole_table_rows_and_baskets(spark, data_dir, folder):
+    from collections import Counter
+
+    base, spec2, records = _load(data_dir, folder, "household_v2")
+    copies = Counter(tuple(v) for v, why in (prepare_record(spec2, r) for r in records) if why is None)
+    got = {tuple(r.row_values): r.copies for r in H.deduplicate_job(spark, base).collect()}
+    assert got == dict(copies)
+
+    kept = [SURVEY_FIELDS[p - 1] for p in sorted(spec2) if spec2[p][0] != "Delete"]
+    got = [tuple(r) for r in H.drop_columns_job(spark, base).collect()]
+    assert sorted(got, key=lambda t: t[0]) == sorted(
+        (tuple([r["record_id"]] + [r[f] for f in kept]) for r in records), key=lambda t: t[0])
+
+    _, spec3, _ = _load(data_dir, folder, "household_v3")
+    rows3 = {tuple(v) for v, why in (prepare_record(spec3, r) for r in records) if why is None}
+    got = {tuple(r.row_values): (tuple(r.items), r.width) for r in H.to_baskets_job(spark, base).collect()}
+    assert got == {v: (tuple(sorted(set(v))), len(v)) for v in rows3}
+
+    _, spec1, _ = _load(data_dir, folder)
+    fields1 = [SURVEY_FIELDS[p - 1] for p in sorted(spec1) if spec1[p][0] != "Delete"]
+    rows1 = {tuple(v) for v, why in (prepare_record(spec1, r) for r in records) if why is None}
+    got = {tuple(r.row_values): tuple(r.items) for r in H.qualified_baskets_job(spark, base).collect()}
+    assert got == {v: tuple(sorted(f"{f}={x}" for f, x in zip(fields1, v))) for v in rows1}
