@@ -126,3 +126,58 @@ def test_whole_table_rows_and_baskets(spark, data_dir, folder):
     rows1 = {tuple(v) for v, why in (prepare_record(spec1, r) for r in records) if why is None}
     got = {tuple(r.row_values): tuple(r.items) for r in H.qualified_baskets_job(spark, base).collect()}
     assert got == {v: tuple(sorted(f"{f}={x}" for f, x in zip(fields1, v))) for v in rows1}
+
+
+def _close(got, expected):
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-12), k
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_household_rules_against_python_miner(spark, data_dir, folder):
+    from bruteforce import frequent, rules
+
+    base, spec, records = _load(data_dir, folder)
+    valid = [v for v, why in (prepare_record(spec, r) for r in records) if why is None]
+    distinct_rows = {tuple(v) for v in valid}
+
+    baskets = [set(v) for v in distinct_rows]
+    found = frequent(baskets, max(5, -(-len(baskets) // 100)))
+    expected = rules(found, 0.3)
+    got = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence
+           for r in H.household_attribute_rules_job(spark, base).collect()}
+    _close(got, expected)
+
+    bands = {"inc_low", "inc_mid", "inc_high"}
+    expected_bands = {k: v for k, v in expected.items()
+                      if len(k[1]) == 1 and k[1][0] in bands and not bands & set(k[0])}
+    got = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence
+           for r in H.income_band_rules_job(spark, base).collect()}
+    _close(got, expected_bands)
+
+    every = [set(v) for v in valid]
+    expected = rules(frequent(every, max(5, -(-len(every) // 100))), 0.3)
+    got = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence
+           for r in H.household_rules_all_rows_job(spark, base).collect()}
+    _close(got, expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_per_site_itemsets_against_python_miner(spark, data_dir, folder):
+    from bruteforce import frequent
+
+    base, spec, records = _load(data_dir, folder, "household_v2")
+    by_site = {}
+    for r in records:
+        values, why = prepare_record(spec, r)
+        if why is None:
+            by_site.setdefault(r["site_code"], set()).add(tuple(values))
+    expected = {}
+    for site, rows in by_site.items():
+        baskets = [set(v) for v in rows]
+        for items, support in frequent(baskets, max(5, -(-5 * len(baskets) // 100))).items():
+            expected[(site, items)] = support
+    got = {(r.site_code, tuple(r.items)): r.support
+           for r in H.per_site_itemsets_job(spark, base).collect()}
+    assert got == expected
