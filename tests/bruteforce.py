@@ -112,3 +112,29 @@ def prepare_record(spec, record):
             return None, (pos, field, reason)
         values.append(value)
     return values, None
+
+
+def stored_itemset(line):
+    """``(items, support)`` of a readable stored line, else None: cut at the
+    last tab, digits-only support of at least 1 (within a 64-bit count),
+    comma-separated items with empty ones dropped."""
+    import re
+
+    if line is None or "\t" not in line:
+        return None
+    head, _, tail = line.rpartition("\t")
+    if not re.fullmatch(r"[0-9]+", tail) or not 1 <= int(tail) < 2 ** 63:
+        return None
+    items = tuple(sorted({x for x in head.split(",") if x}))
+    return (items, int(tail)) if items else None
+
+
+def basket_sets(rows):
+    """Baskets by id from basket_lines rows: ``{basket_id: (batch_no, items)}``
+    for lines holding at least one non-empty token."""
+    out = {}
+    for r in rows:
+        items = {x for x in (r["line"] or "").split(",") if x}
+        if items:
+            out[r["basket_id"]] = (r["batch_no"], items)
+    return out
