@@ -33,6 +33,12 @@ def _replay(base):
     return dict(stored), history
 
 
+def _tables(base):
+    rows = pq.read_table(base / "basket_lines.parquet").to_pylist()
+    batches = sorted({r["batch_no"] for r in rows})
+    return basket_sets(rows), batches
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_update_replay_and_diff(spark, data_dir, folder):
     base = data_dir / folder
@@ -59,3 +65,66 @@ def test_update_replay_and_diff(spark, data_dir, folder):
     got = {(r.batch_no, tuple(r.items)): (r.change, r.before, r.after)
            for r in S.snapshot_diff_job(spark, str(base)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_state_audits(spark, data_dir, folder):
+    base = data_dir / folder
+    state0, history = _replay(base)
+    baskets, batches = _tables(base)
+    final = history[max(history)]
+
+    def support(items, batch=None):
+        need = set(items)
+        return sum(1 for b, held in baskets.values()
+                   if (batch is None or b == batch) and need <= held)
+
+    got = {tuple(r.items): (r.state_support, r.prior_support, r.batch_support, r.shortfall)
+           for r in S.merge_shortfall_audit_job(spark, str(base)).collect()}
+    expected = {}
+    for k, v in final.items():
+        prior, total = state0.get(k, 0), support(k)
+        expected[k] = (v, prior, total, prior + total - v)
+    assert got == expected
+
+    expected, before = {}, state0
+    for b in sorted(history):
+        for k in set(before) - set(history[b]):
+            expected[(b, k)] = (before[k], support(k, b))
+        before = history[b]
+    got = {(r.batch_no, tuple(r.items)): (r.lost_support, r.batch_support)
+           for r in S.pruned_itemsets_job(spark, str(base)).collect()}
+    assert got == expected
+
+    full = frequent([held for _, held in baskets.values()], max(5, -(-len(baskets) // 100)))
+    expected = {k: (k in final, k in full, final.get(k), full.get(k)) for k in set(final) | set(full)}
+    got = {tuple(r.items): (r.in_state, r.in_full, r.state_support, r.full_support)
+           for r in S.state_vs_full_mining_job(spark, str(base)).collect()}
+    assert got == expected
+
+    expected = {(k, b): support(k, b) for k in final for b in batches}
+    got = {(tuple(r.items), r.batch_no): r.support
+           for r in S.itemset_support_by_batch_job(spark, str(base)).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_state_violations(spark, data_dir, folder):
+    summed = {}
+    for r in pq.read_table(data_dir / folder / "stored_itemsets.parquet").to_pylist():
+        parsed = stored_itemset(r["line"])
+        if parsed:
+            st = summed.setdefault(r["state_name"], Counter())
+            st[parsed[0]] += parsed[1]
+    expected = {}
+    for name, st in summed.items():
+        for x, sx in st.items():
+            if len(x) < 2:
+                continue
+            for drop in x:
+                y = tuple(i for i in x if i != drop)
+                if y not in st or st[y] < sx:
+                    expected[(name, x, y)] = (sx, st.get(y))
+    got = {(r.state_name, tuple(r.items), tuple(r.subset)): (r.support, r.subset_support)
+           for r in S.stored_state_violations_job(spark, str(data_dir / folder)).collect()}
+    assert got == expected
