@@ -148,38 +148,51 @@ class LevelwiseMiner:
         right = occ1.select("_tid", F.col("item").alias("_b"))
         pairs = (left.join(right, "_tid").where(F.col("_a") < F.col("_b"))
                  .select(*g, "_tid", F.array("_a", "_b").alias("items")))
-        occ_prev, prev, n_prev = self._count_level(pairs, 2, candidates=None)
+        counted, prev, n_prev = self._count_level(pairs, 2)
         yield Level(2, n1 * (n1 - 1) // 2 if not g else -1, prev, n_prev)
 
         k = 2
-        while n_prev > 0 and (self.max_size is None or k < self.max_size):
-            k += 1
-            cand, n_cand = self._candidates(prev, k)
-            if n_cand == 0:
-                yield Level(k, 0, prev.limit(0), 0)
-                return
-            heads = broadcast_if_small(
-                cand.select(*g, F.slice("items", 1, k - 1).alias("_head"),
-                            F.element_at("items", -1).alias("item"), "items"), n_cand)
-            extended = (occ_prev.withColumnRenamed("items", "_head")
-                        .join(heads, [*g, "_head"])
-                        .join(occ1.select("_tid", "item"), ["_tid", "item"], "left_semi")
-                        .select(*g, "_tid", "items"))
-            occ_prev, prev, n_prev = self._count_level(extended, k, candidates=n_cand)
-            yield Level(k, n_cand, prev, n_prev)
-
-    def _count_level(self, occurrences: DataFrame, k: int, candidates: int | None):
+        try:
+            while n_prev > 0 and (self.max_size is None or k < self.max_size):
+                k += 1
+                cand, n_cand = self._candidates(prev, k)
+                if n_cand == 0:
+                    yield Level(k, 0, prev.where(F.lit(False)), 0)
+                    return
+                occ_prev = self._keep_occurrences(counted, prev, n_prev, k - 1)
+                heads = broadcast_if_small(
+                    cand.select(*g, F.slice("items", 1, k - 1).alias("_head"),
+                                F.element_at("items", -1).alias("item"), "items"), n_cand)
+                extended = (occ_prev.withColumnRenamed("items", "_head")
+                            .join(heads, [*g, "_head"])
+                            .join(occ1.select("_tid", "item"), ["_tid", "item"], "left_semi")
+                            .select(*g, "_tid", "items"))
+                counted, prev, n_prev = self._count_level(extended, k)
+                yield Level(k, n_cand, prev, n_prev)
+        finally:
+            counted.unpersist()
+
+    def _count_level(self, occurrences: DataFrame, k: int):
+        """Count the candidate occurrences of level k and keep the frequent
+        itemsets; the occurrences stay cached until the next level knows
+        whether it has candidates."""
         g = self.g
         occurrences = occurrences.persist(StorageLevel.MEMORY_AND_DISK)
         counts = occurrences.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("support"))
         freq, n = self._frequent(counts, f"frequent-{k}")
-        kept = None
-        if n > 0:
-            keys = broadcast_if_small(freq.select(*g, "items"), n)
-            kept = materialize(occurrences.join(keys, [*g, "items"], "left_semi"),
-                               f"occurrences-{k}")
+        return occurrences, freq, n
+
+    def _keep_occurrences(self, occurrences: DataFrame, freq: DataFrame, n: int,
+                          k: int) -> DataFrame:
+        """Write the occurrences of the frequent k-itemsets, which level k+1
+        extends, and release the cached candidate occurrences.  Only done
+        once level k+1 has candidates, so the last level writes nothing."""
+        g = self.g
+        keys = broadcast_if_small(freq.select(*g, "items"), n)
+        kept = materialize(occurrences.join(keys, [*g, "items"], "left_semi"),
+                           f"occurrences-{k}")
         occurrences.unpersist()
-        return kept, freq, n
+        return kept
 
     def _candidates(self, prev: DataFrame, k: int) -> tuple[DataFrame, int]:
         """Join frequent (k-1)-itemsets sharing their first k-2 items, then

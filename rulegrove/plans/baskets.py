@@ -163,7 +163,7 @@ def _f1_f2(spark: SparkSession, base: str):
     levels = iter(LevelwiseMiner(baskets, s, max_size=2))
     f1 = next(levels).frequent
     f2 = next(levels, None)
-    f2 = f2.frequent if f2 is not None else f1.limit(0)
+    f2 = f2.frequent if f2 is not None else f1.where(F.lit(False))
     return f1, f2
 
 
