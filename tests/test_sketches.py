@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from bruteforce import frequent
 from conftest import as_dict, baskets_frame
 from rulegrove.operators.sketches import heavy_items, sampled_itemsets
@@ -39,3 +41,39 @@ def test_sampled_itemsets_bounds(spark):
             assert x in got
     for x, est in got.items():
         assert x in truth and abs(est - truth[x]) <= 0.1 * truth[x]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_items_and_size_deciles(spark, data_dir, folder):
+    import pyarrow.parquet as pq
+
+    from bruteforce import basket_sets
+    from rulegrove.plans import baskets as B
+
+    rows = pq.read_table(data_dir / folder / "basket_lines.parquet").to_pylist()
+    store = {r["basket_id"]: r["store_code"] for r in rows}
+    baskets = basket_sets(rows)
+    exact = {}
+    for bid, (_, held) in baskets.items():
+        exact.setdefault(store[bid], set()).update(held)
+    base = str(data_dir / folder)
+    got = {r.store_code: r.distinct_items
+           for r in B.approx_distinct_items_per_store_job(spark, base).collect()}
+    assert set(got) == set(exact)
+    for st, items in exact.items():
+        assert abs(got[st] - len(items)) <= 0.05 * len(items), st
+
+    sizes = {}
+    for batch, held in baskets.values():
+        sizes.setdefault(batch, []).append(len(held))
+    got = B.approx_basket_size_quantiles_job(spark, base).collect()
+    assert {(r.batch_no, round(r.q, 1)) for r in got} == \
+        {(b, round(0.1 * i, 1)) for b in sizes for i in range(1, 10)}
+    for r in got:
+        batch = sorted(sizes[r.batch_no])
+        n = len(batch)
+        # Ranks lo+1 .. hi hold the estimated value.
+        lo = sum(1 for x in batch if x < r.size_estimate)
+        hi = sum(1 for x in batch if x <= r.size_estimate)
+        assert hi > lo, r
+        assert r.q * n - 0.01 * n <= hi and lo <= r.q * n + 0.01 * n, r
