@@ -77,3 +77,21 @@ def test_approximate_distinct_items_and_size_deciles(spark, data_dir, folder):
         hi = sum(1 for x in batch if x <= r.size_estimate)
         assert hi > lo, r
         assert r.q * n - 0.01 * n <= hi and lo <= r.q * n + 0.01 * n, r
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_item_supports_on_tables(spark, data_dir, folder):
+    import pyarrow.parquet as pq
+
+    from bruteforce import basket_sets
+    from rulegrove.plans import baskets as B
+
+    baskets = basket_sets(pq.read_table(data_dir / folder / "basket_lines.parquet").to_pylist())
+    n = len(baskets)
+    true = Counter(i for _, held in baskets.values() for i in held)
+    got = {r.item: r.support_estimate
+           for r in B.approx_item_supports_job(spark, str(data_dir / folder)).collect()}
+    assert {i for i, c in true.items() if c >= 0.01 * n} <= set(got)
+    for item, estimate in got.items():
+        assert true[item] >= 0.009 * n, item
+        assert abs(estimate - true[item]) <= 0.001 * n, item
