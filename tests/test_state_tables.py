@@ -128,3 +128,31 @@ def test_stored_state_violations(spark, data_dir, folder):
     got = {(r.state_name, tuple(r.items), tuple(r.subset)): (r.support, r.subset_support)
            for r in S.stored_state_violations_job(spark, str(data_dir / folder)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_state_rules_and_their_changes(spark, data_dir, folder):
+    from bruteforce import rules
+
+    base = data_dir / folder
+    state0, history = _replay(base)
+
+    def close(got, expected):
+        assert set(got) == set(expected)
+        for k, (change, v) in expected.items():
+            assert got[k][0] == change and got[k][1] == pytest.approx(v, rel=1e-12), k
+
+    final = rules(history[max(history)], 0.5)
+    got = {(tuple(r.antecedent), tuple(r.consequent)): ("", r.confidence)
+           for r in S.state_rules_job(spark, str(base)).collect()}
+    close(got, {k: ("", v) for k, v in final.items()})
+
+    expected, before = {}, rules(state0, 0.5)
+    for b in sorted(history):
+        after = rules(history[b], 0.5)
+        for k in set(before) ^ set(after):
+            expected[(b,) + k] = ("added", after[k]) if k in after else ("removed", before[k])
+        before = after
+    got = {(r.batch_no, tuple(r.antecedent), tuple(r.consequent)): (r.change, r.confidence)
+           for r in S.rule_changes_by_batch_job(spark, str(base)).collect()}
+    close(got, expected)
