@@ -43,10 +43,14 @@ BLOCK_BYTES = 4 << 20
 # Text bytes whose runs meet in one task.
 BUCKET_BYTES = 24 << 20
 
-_ZSTD = "zstd"
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9))
 
 
+def _squeeze(data: bytes) -> bytes:
+    """Compress text strongly: it is written once and shuffled twice."""
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = x ^ (x >> np.uint64(32))
     x *= _C
@@ -130,7 +134,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([(part << 32) + n], pa.int64()), "n_bytes": pa.array([len(data)], pa.int64()),
                 "ids": [ids.tobytes()], "ends": [ends.tobytes()],
-                "data": [pa.compress(data, _ZSTD, asbytes=True)]})
+                "data": [_squeeze(data)]})
 
         size = 0
         for batch in small_batches(batches):
@@ -151,13 +155,14 @@ class _Block:
 
     def __init__(self, ids: bytes, ends: bytes, data: bytes) -> None:
         self.ids, self.ends = np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64)
-        self.bytes = pa.decompress(data, int(self.ends[-1]), _ZSTD, asbytes=True)
+        self.bytes = pa.decompress(data, int(self.ends[-1]), "zstd", asbytes=True)
         self.data = np.frombuffer(self.bytes, np.uint8)
 
     def deal(self, buckets: int) -> Iterator[tuple[int, slice]]:
         """Sort the runs; yield each bucket with its slice of the distinct runs."""
         start, count, key, content, doc = window_runs(self.data, self.ends)
-        key &= ~np.uint64(0xFFFF)  # 48 bits decide where runs meet, the content decides equality
+        # 48 bits decide where runs meet and 48 more whether those that meet are equal.
+        key, content = key & ~np.uint64(0xFFFF), content & ~np.uint64(0xFFFF)
         order = np.lexsort((content, key))
         self.start, self.count, self.key, self.content, self.doc = (
             x[order] for x in (start, count, key, content, doc))
@@ -173,11 +178,11 @@ class _Block:
 
 def _planes(x: np.ndarray) -> bytes:
     """Integers byte by byte, lowest first, which compresses what they share."""
-    return pa.compress(np.ascontiguousarray(x.view(np.uint8).reshape(-1, 8).T).tobytes(), "lz4", asbytes=True)
+    return pa.compress(np.ascontiguousarray(x.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
 
 
 def _unplanes(x: bytes, n: int, kind: type) -> np.ndarray:
-    flat = np.frombuffer(pa.decompress(x, 8 * n, "lz4", asbytes=True), np.uint8)
+    flat = np.frombuffer(pa.decompress(x, 8 * n, "zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(flat.reshape(8, n).T).view(kind)[:, 0]
 
 
@@ -189,7 +194,7 @@ def _announce(blocks: DataFrame, buckets: int) -> DataFrame:
             rows = []
             for bucket, part in block.deal(buckets):
                 at = block.first[part]
-                rows.append({"bucket": bucket, "block": row["block"], "n": len(at), "key": _planes(block.key[at]),
+                rows.append({"bucket": bucket, "block": row["block"], "n": len(at), "key": _planes(np.diff(block.key[at], prepend=np.uint64(0))),
                              "content": _planes(block.content[at]), "doc": _planes(block.ids[block.doc[at]])})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -206,6 +211,9 @@ def _compare_contents(met: pa.Table) -> pa.Table:
     key, content, doc = (
         np.concatenate([_unplanes(x, m, kind) for x, m in zip(met[c].to_pylist(), n)])
         for c, kind in (("key", np.uint64), ("content", np.uint64), ("doc", np.int64)))
+    edges = np.concatenate([[0], np.cumsum(n)])
+    for a, b in zip(edges[:-1], edges[1:]):  # sorted keys travel as differences
+        np.cumsum(key[a:b], out=key[a:b])
     order = np.lexsort((doc, content, key))
     k, c, d = key[order], content[order], doc[order]
     new_key = np.ones(len(k), bool)
@@ -220,7 +228,6 @@ def _compare_contents(met: pa.Table) -> pa.Table:
     run_of = np.cumsum(new_run) - 1
     flags = np.empty(len(k), np.uint8)
     flags[order] = np.where(owner[run_of] < d, 1, np.where(several[run_of], 2, 0))
-    edges = np.concatenate([[0], np.cumsum(n)])
     return pa.table({"block": met["block"], "bucket": met["bucket"],
                      "flags": pa.array([flags[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
 
@@ -296,7 +303,7 @@ def _match_parts(met: pa.Table) -> pa.Table:
     place = np.concatenate([np.frombuffer(x, np.int64) for x in met["place"].to_pylist()]).reshape(-1, 3)
     n = np.fromiter((len(x) // 8 for x in met["key"].to_pylist()), np.int64)
     origin = np.repeat(np.arange(len(n)), n)
-    data = b"".join(pa.decompress(x, int(s), _ZSTD, asbytes=True)
+    data = b"".join(pa.decompress(x, int(s), "zstd", asbytes=True)
                     for x, s in zip(met["data"].to_pylist(), met["size"].to_pylist()))
     ends = np.cumsum(place[:, 2] + WINDOW - 1)
     order = np.argsort(key, kind="stable")
@@ -353,7 +360,7 @@ def _select_runs(buckets: int):
                     place = np.stack([block.ids[block.doc[at]], block.start[at], block.count[at]], 1)
                     rows.append({"block": row["block"], "bucket": bucket, "key": block.key[at].tobytes(),
                                  "place": place.tobytes(), "size": len(text),
-                                 "data": pa.compress(text, _ZSTD, asbytes=True)})
+                                 "data": _squeeze(text)})
         return pa.Table.from_pylist(rows, schema)
 
     schema = pa.schema([("block", pa.int64()), ("spans", pa.binary()), ("bucket", pa.int64()), ("key", pa.binary()),
