@@ -11,12 +11,18 @@ plan.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
+from array import array
 from bisect import bisect_right, insort
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +38,13 @@ TOKENIZER = "byte_bpe_50k.json"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+# The same split for texts of Latin letters, as a plain pattern that runs faster.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_OTHER_CHARACTER = re.compile(f"[^{_LATIN}\t-\r -~]")
+_LATIN_SPLIT = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
+
+
 class WordCache(dict):
     """Token ids of each split of a text, as little-endian 32-bit bytes.
 
@@ -39,13 +52,13 @@ class WordCache(dict):
     The cache starts anew at ``limit`` entries, which bounds a task's memory.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], limit: int = 500_000) -> None:
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+        self.encode_word, self.limit = encode, limit
         self.find = regex.compile(SPLIT).findall
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.encode_word(word)).tobytes()
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -53,7 +66,36 @@ class WordCache(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.find(text)))
+        find = self.find if _OTHER_CHARACTER.search(text) else _LATIN_SPLIT.findall
+        return b"".join(map(self.__getitem__, find(text)))
+
+
+def word_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
+    """Encode short texts with the merges of a tokenizers JSON file.
+
+    Where every merge makes the next id, as in byte-level BPE files made by
+    training, ids serve as ranks and the faster tiktoken encoder gives the same
+    ids.  Other files are left to the tokenizers library.
+    """
+    model = json.loads(vocabulary)["model"]
+    ids = model["vocab"]
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        tokenizer = Tokenizer.from_buffer(vocabulary)
+        tokenizer.encode_special_tokens = True
+        return lambda word: tokenizer.encode(word, add_special_tokens=False).ids
+    # Byte-level files write printable bytes as themselves, others from U+0100 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in ids.items() if i < 256 + len(merged)}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+@lru_cache(1)
+def _word_cache(vocabulary: bytes) -> WordCache:
+    """One cache for each Python worker, kept between its tasks."""
+    return WordCache(word_encoder(vocabulary))
 
 
 def token_pieces(docs: DataFrame, vocabulary, id_col: str = "doc_id", text_col: str = "text",
@@ -66,9 +108,7 @@ def token_pieces(docs: DataFrame, vocabulary, id_col: str = "doc_id", text_col:
     ``capacity``.
     """
     def run(batches):
-        tokenizer = Tokenizer.from_buffer(vocabulary.value)
-        tokenizer.encode_special_tokens = True
-        cache = WordCache(tokenizer)
+        cache = _word_cache(vocabulary.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches):
             rows = []
