@@ -23,7 +23,7 @@ def strip_quotes(c: str | Column) -> Column:
 
 def is_plain_integer(c: str | Column) -> Column:
     """True when the text is an optional minus sign followed by ASCII digits."""
-    return _col(c).rlike("^-?[0-9]+$")
+    return _col(c).rlike(r"^-?[0-9]+\z")
 
 
 def split_items(c: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rulegrove.session import broadcast_if_small, materialize
+from rulegrove.session import materialize
 
 
 def dense_index(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
@@ -45,7 +45,7 @@ def extend_candidates(previous: DataFrame, items: DataFrame) -> DataFrame:
     ``item``) that sorts after its last item; every candidate once."""
     ranked = materialize(dense_index(items, "item"), "ranked-items")
     n = ranked.count()
-    ranks = broadcast_if_small(ranked, n)
+    ranks = ranked
     last = (previous.select("items", F.element_at("items", -1).alias("item"))
             .join(ranks, "item")
             .select("items", F.col("idx").alias("_last")))
@@ -61,7 +61,7 @@ def extension_counts(previous: DataFrame, items: DataFrame) -> int:
     ranked = dense_index(items, "item")
     n = ranked.count()
     last = (previous.select(F.element_at("items", -1).alias("item"))
-            .join(broadcast_if_small(ranked, n), "item"))
+            .join(ranked, "item"))
     row = last.agg(F.sum(F.lit(n) - F.col("idx")).alias("c")).first()
     return int(row["c"] or 0)
 
@@ -101,9 +101,8 @@ def count_support(baskets: DataFrame, chosen: DataFrame, *,
     sets = materialize(chosen.select(*g, "items").distinct()
                        .withColumn("_set", F.monotonically_increasing_id()), "chosen-itemsets")
     n = sets.count()
-    by_item = broadcast_if_small(
-        sets.select(*g, "_set", F.size("items").alias("_need"),
-                    F.explode("items").alias("item")), None)
+    by_item = (sets.select(*g, "_set", F.size("items").alias("_need"),
+                    F.explode("items").alias("item")))
     # The basket id is assigned before the explode, so every item of one
     # basket carries the same id, and written once so it never changes.
     numbered = baskets.select(*g, *by, F.monotonically_increasing_id().alias("_tid"), "items")
@@ -114,7 +113,7 @@ def count_support(baskets: DataFrame, chosen: DataFrame, *,
                  .where(F.col("_have") == F.col("_need")))
     counts = contained.groupBy("_set", *by).agg(F.count(F.lit(1)).alias("support"))
     if by:
-        return (counts.join(broadcast_if_small(sets, n), "_set")
+        return (counts.join(sets, "_set")
                 .select(*g, "items", *by, F.col("support").cast("bigint").alias("support")))
     return (sets.join(counts, "_set", "left")
             .select(*g, "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")))

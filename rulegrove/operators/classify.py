@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rulegrove.operators.itemsets import frequent_itemsets
 from rulegrove.operators.rules import association_rules
-from rulegrove.session import broadcast_if_small, materialize
+from rulegrove.session import materialize
 
 
 def class_rules(train: DataFrame, labels: list[str], min_support: int,
@@ -34,16 +34,14 @@ def predict(records: DataFrame, rules: DataFrame, default_label: str, *,
             id_col: str = "record_id") -> DataFrame:
     """The label of the best applying rule for each record."""
     numbered = materialize(rules.withColumn("_rule", F.monotonically_increasing_id()), "class-rules")
-    by_item = broadcast_if_small(
-        numbered.select("_rule", F.size("antecedent").alias("_need"),
-                        F.explode("antecedent").alias("item")), None)
+    by_item = (numbered.select("_rule", F.size("antecedent").alias("_need"),
+                        F.explode("antecedent").alias("item")))
     held = records.select(id_col, F.explode("items").alias("item"))
     applying = (held.join(by_item, "item")
                 .groupBy(id_col, "_rule", "_need").agg(F.count(F.lit(1)).alias("_have"))
                 .where(F.col("_have") == F.col("_need")).select(id_col, "_rule"))
-    ranked = applying.join(broadcast_if_small(
-        numbered.select("_rule", "label", "confidence", "support",
-                        F.size("antecedent").alias("_len")), None), "_rule")
+    ranked = applying.join((numbered.select("_rule", "label", "confidence", "support",
+                        F.size("antecedent").alias("_len"))), "_rule")
     best = ranked.groupBy(id_col).agg(F.max_by("label", F.struct(
         "confidence", "support", (-F.col("_len")).alias("_short"))).alias("_best"))
     return (records.select(id_col).join(best, id_col, "left")

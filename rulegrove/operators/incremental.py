@@ -25,6 +25,8 @@ from rulegrove.operators.itemsets import itemset_schema
 
 _MARKER = "_SNAPSHOT_COMPLETE"
 _PREFIX = "snapshot-"
+# Names the delivery whose rows a snapshot holds; the underscore hides it from readers.
+_SOURCE = "_SOURCE-"
 
 
 def union_itemsets(stored: DataFrame | None, new: DataFrame | None) -> DataFrame:
@@ -113,11 +115,35 @@ class SnapshotStore:
         b = max(ids)
         return b, self.read(b)
 
-    def write(self, batch_id: int, itemsets: DataFrame) -> DataFrame:
+    def source(self, batch_id: int) -> str | None:
+        """The delivery that wrote a complete snapshot, if it was named."""
+        for status in self._fs.listStatus(self._Path(self.complete()[batch_id])):
+            name = status.getPath().getName()
+            if name.startswith(_SOURCE):
+                return name[len(_SOURCE):]
+        return None
+
+    def refuse_late_rows(self, batch_ids: list[int], source: str) -> None:
+        """Raise if ``source`` delivers rows for a batch that others finished.
+
+        A snapshot never changes, so such rows could only be lost.  A repeated
+        delivery has the same source and passes.
+        """
+        done = self.complete()
+        for b in batch_ids:
+            later = [x for x in done if x >= b and x > 0 and self.source(x) != source]
+            if later:
+                raise ValueError(
+                    f"rows of batch {b} arrived in delivery {source}, but the state of batch "
+                    f"{min(later)} is already complete; deliver each batch whole and in order")
+
+    def write(self, batch_id: int, itemsets: DataFrame, source: str | None = None) -> DataFrame:
         """Write a snapshot to a new folder and mark it complete."""
         folder = f"{self.path}/{_PREFIX}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         out = itemsets.select(*self.columns) if self.columns else itemsets
         out.write.mode("errorifexists").parquet(folder)
+        if source is not None:
+            self._fs.create(self._Path(folder, _SOURCE + source), False).close()
         self._fs.create(self._Path(folder, _MARKER), False).close()
         return self.spark.read.parquet(folder)
 
@@ -129,11 +155,9 @@ class SnapshotStore:
                 raise ValueError(f"no complete snapshot below {self.path}")
             return self.spark.createDataFrame(
                 [], f"{id_col} int, items array<string>, support bigint")
-        parts = [self.spark.read.parquet(folder).withColumn(id_col, F.lit(b).cast("int"))
-                 for b, folder in complete]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        batch = F.regexp_extract("_metadata.file_path", _PREFIX + r"(\d+)-[^/]*/[^/]*$", 1)
+        out = self.spark.read.parquet(*[folder for _, folder in complete]) \
+            .withColumn(id_col, batch.cast("int"))
         return out.select(id_col, *[c for c in out.columns if c != id_col])
 
 
@@ -142,7 +166,8 @@ def empty_itemsets(spark: SparkSession) -> DataFrame:
 
 
 def update_itemsets(store: SnapshotStore, batch_id: int, mined: DataFrame | None,
-                    merged_min_support: int, *, n_baskets: int | None = None) -> DataFrame:
+                    merged_min_support: int, *, n_baskets: int | None = None,
+                    source: str | None = None) -> DataFrame:
     """Merge one batch's frequent itemsets into the newest earlier snapshot
     and write snapshot ``batch_id``.
 
@@ -154,18 +179,20 @@ def update_itemsets(store: SnapshotStore, batch_id: int, mined: DataFrame | None
     previous = store.latest(before=batch_id)
     old = previous[1] if previous else empty_itemsets(store.spark)
     if mined is None or n_baskets == 0:
-        return store.write(batch_id, old)
-    return store.write(batch_id, merge_itemsets(old, mined, merged_min_support))
+        return store.write(batch_id, old, source)
+    return store.write(batch_id, merge_itemsets(old, mined, merged_min_support), source)
 
 
 def replay_batches(store: SnapshotStore, baskets: DataFrame, batch_ids: list[int], *,
                    fraction: str, floor: int = 5, initial: DataFrame | None = None,
-                   batch_col: str = "batch_no", until: int | None = None) -> SnapshotStore:
+                   batch_col: str = "batch_no", until: int | None = None,
+                   merged_min_support: int | None = None,
+                   source: str | None = None) -> SnapshotStore:
     """Carry the state through ``batch_ids`` in ascending order.
 
     Snapshot 0 is ``initial`` (the imported state).  Batch b is mined with
-    ``max(floor, ceil(fraction * N_b))`` and merged with the same value as
-    the merged minimum support.  The batches still to do are mined together
+    ``max(floor, ceil(fraction * N_b))``; sums below ``merged_min_support``,
+    by default the same value, leave the merged state.  The batches still to do are mined together
     in one grouped pass, since mining a batch does not depend on the state;
     the merges then run in batch order, each reading the newest complete
     snapshot before it.  Batches with a complete snapshot are skipped, and
@@ -192,5 +219,6 @@ def replay_batches(store: SnapshotStore, baskets: DataFrame, batch_ids: list[int
     for b in pending:
         n_b, m_b = limits.get(b, (0, floor))
         update_itemsets(store, b, mined.where(F.col(batch_col) == b).select("items", "support"),
-                        int(m_b), n_baskets=int(n_b))
+                        int(m_b) if merged_min_support is None else merged_min_support,
+                        n_baskets=int(n_b), source=source)
     return store

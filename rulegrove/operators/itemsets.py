@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rulegrove.session import broadcast_if_small, materialize, shuffle_partitions
+from rulegrove.session import materialize, shuffle_partitions
 
 ITEMS_TYPE = T.ArrayType(T.StringType())
 
@@ -87,7 +87,7 @@ def _apply_threshold(counts: DataFrame, thresholds: DataFrame | int,
                      g: list[str], n_groups: int | None) -> DataFrame:
     if isinstance(thresholds, int):
         return counts.where(F.col("support") >= F.lit(thresholds))
-    t = broadcast_if_small(thresholds.select(*g, "min_support"), n_groups)
+    t = thresholds.select(*g, "min_support")
     return (counts.join(t, g).where(F.col("support") >= F.col("min_support"))
             .drop("min_support"))
 
@@ -136,7 +136,7 @@ class LevelwiseMiner:
         yield Level(1, -1, f1.select(*g, F.array("item").alias("items"), "support"), n1)
         if n1 == 0 or self.max_size == 1:
             return
-        keys = broadcast_if_small(f1.select(*g, "item"), n1)
+        keys = f1.select(*g, "item")
         with_id = self.baskets.select(*g, F.monotonically_increasing_id().alias("_tid"), "items")
         occ1 = materialize(
             with_id.select(*g, "_tid", F.explode("items").alias("item")).join(keys, [*g, "item"], "left_semi"),
@@ -160,9 +160,8 @@ class LevelwiseMiner:
                     yield Level(k, 0, prev.where(F.lit(False)), 0)
                     return
                 occ_prev = self._keep_occurrences(counted, prev, n_prev, k - 1)
-                heads = broadcast_if_small(
-                    cand.select(*g, F.slice("items", 1, k - 1).alias("_head"),
-                                F.element_at("items", -1).alias("item"), "items"), n_cand)
+                heads = (cand.select(*g, F.slice("items", 1, k - 1).alias("_head"),
+                                F.element_at("items", -1).alias("item"), "items"))
                 extended = (occ_prev.withColumnRenamed("items", "_head")
                             .join(heads, [*g, "_head"])
                             .join(occ1.select("_tid", "item"), ["_tid", "item"], "left_semi")
@@ -188,7 +187,7 @@ class LevelwiseMiner:
         extends, and release the cached candidate occurrences.  Only done
         once level k+1 has candidates, so the last level writes nothing."""
         g = self.g
-        keys = broadcast_if_small(freq.select(*g, "items"), n)
+        keys = freq.select(*g, "items")
         kept = materialize(occurrences.join(keys, [*g, "items"], "left_semi"),
                            f"occurrences-{k}")
         occurrences.unpersist()

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulegrove.session import broadcast_if_small
 
 # Masks are produced in two nested explodes of at most 2^_CHUNK_BITS values,
 # so no single generated array grows with the itemset size.
@@ -60,9 +59,8 @@ def rule_confidence(rules: DataFrame, itemsets: DataFrame, *,
     antecedent to the itemset table; a rule whose antecedent is missing
     from the table gives no row."""
     g = list(group_cols or [])
-    lookup = broadcast_if_small(
-        itemsets.select(*g, F.col("items").alias("antecedent"),
-                        F.col("support").alias("antecedent_support")), n_itemsets)
+    lookup = (itemsets.select(*g, F.col("items").alias("antecedent"),
+                        F.col("support").alias("antecedent_support")))
     return (rules.join(lookup, [*g, "antecedent"])
             .withColumn("confidence",
                         F.col("support").cast("double") / F.col("antecedent_support").cast("double")))
@@ -99,7 +97,7 @@ def top_rules_per_consequent(rules: DataFrame, n: int = 3) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, -1))
     rank = (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int")
     kept = values.withColumn("rank", rank).where(F.col("rank") <= n).drop("_n")
-    return (rules.join(broadcast_if_small(kept), ["consequent", "confidence"])
+    return (rules.join(kept, ["consequent", "confidence"])
             .select("consequent", "antecedent", "confidence", "rank"))
 
 
@@ -118,16 +116,14 @@ def recommend(baskets: DataFrame, rules: DataFrame, *, id_col: str = "basket_id"
     from rulegrove.session import materialize
 
     numbered = materialize(numbered, "numbered-rules")
-    by_item = broadcast_if_small(
-        numbered.select("_rule", F.size("antecedent").alias("_need"),
-                        F.explode("antecedent").alias("item")), None)
+    by_item = (numbered.select("_rule", F.size("antecedent").alias("_need"),
+                        F.explode("antecedent").alias("item")))
     held = baskets.select(id_col, F.explode("items").alias("item"))
     applying = (held.join(by_item, "item")
                 .groupBy(id_col, "_rule", "_need").agg(F.count(F.lit(1)).alias("_have"))
                 .where(F.col("_have") == F.col("_need"))
                 .select(id_col, "_rule"))
-    consequents = broadcast_if_small(
-        numbered.select("_rule", "confidence", F.explode("consequent").alias("item")), None)
+    consequents = (numbered.select("_rule", "confidence", F.explode("consequent").alias("item")))
     suggested = applying.join(consequents, "_rule")
     return (suggested.join(held, [id_col, "item"], "left_anti")
             .groupBy(id_col, "item").agg(F.max("confidence").alias("score")))

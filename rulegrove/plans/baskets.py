@@ -20,7 +20,7 @@ from rulegrove.operators.rules import (association_rules, enumerate_rules, recom
                                        rule_confidence, top_rules_per_consequent)
 from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_table,
                                     basket_threshold, table)
-from rulegrove.session import broadcast_if_small, materialize, new_output_dir
+from rulegrove.session import materialize, new_output_dir
 from rulegrove.sources.baskets import parse_basket_lines
 from rulegrove.sources.itemsets import STORED_ITEMSETS_SQL
 from rulegrove.sources.sinks import itemsets_text_frame, rules_text_frame
@@ -132,10 +132,9 @@ def mine_basket_levels_job(spark: SparkSession, base: str) -> DataFrame:
 
 def write_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     found = all_frequent_itemsets(spark, base)
-    text = itemsets_text_frame(found)
-    out = new_output_dir(spark, "itemsets-text")
-    text.write.partitionBy("level").text(out)
-    return spark.read.text(out).select(F.col("level").cast("int").alias("level"), "value")
+    text = materialize(itemsets_text_frame(found), "itemset-lines")
+    text.write.partitionBy("level").text(new_output_dir(spark, "itemsets-text"))
+    return text.select(F.col("level").cast("int").alias("level"), "value")
 
 
 def batch_thresholds(baskets: DataFrame, group: str, fraction: str) -> DataFrame:
@@ -294,7 +293,7 @@ def item_counts_by_batch_job(spark: SparkSession, base: str) -> DataFrame:
     baskets = basket_table(spark, base)
     counts = item_counts(baskets, group_cols=["batch_no"])
     n = baskets.groupBy("batch_no").agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.join(broadcast_if_small(n), "batch_no")
+    return (counts.join(n, "batch_no")
             .select("batch_no", "item", "support",
                     (F.col("support").cast("double") / F.col("_n").cast("double")).alias("share")))
 

@@ -163,8 +163,11 @@ def household_baskets(spark: SparkSession, base: str, spec_name: str = "househol
 
 
 def _household_itemsets(baskets: DataFrame) -> DataFrame:
+    # Records share most of their values, so itemsets are long and level-wise
+    # mining would handle hundreds of occurrences for each record.
     n = baskets.count()
-    return frequent_itemsets(baskets, min_support_count(n, HOUSEHOLD_FRACTION, SUPPORT_FLOOR))
+    return frequent_itemsets(baskets, min_support_count(n, HOUSEHOLD_FRACTION, SUPPORT_FLOOR),
+                             method="fpgrowth")
 
 
 def household_attribute_rules_job(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rulegrove.functions.spec import ColumnSpec
 from rulegrove.operators import prepare as prep
 from rulegrove.plans.tables import SURVEY_FIELDS, spec, table
-from rulegrove.session import new_output_dir
+from rulegrove.session import materialize, new_output_dir
 from rulegrove.sources.records import parse_record_lines, split_record_line
 from rulegrove.sources.sinks import basket_text
 
@@ -71,7 +71,7 @@ def prepare_record_files_job(spark: SparkSession, base: str) -> DataFrame:
     lines = table(spark, base, "record_lines")
     out = new_output_dir(spark, "prepared-record-files")
     rejected_lines(lines, s).write.parquet(f"{out}/quarantine")
-    prepared = prepared_record_lines(lines, s)
+    prepared = materialize(prepared_record_lines(lines, s), "prepared-lines")
     prepared.select("batch_no", F.col("line").alias("value")).write.partitionBy("batch_no") \
         .text(f"{out}/lines")
     return prepared
@@ -82,7 +82,7 @@ def write_baskets_job(spark: SparkSession, base: str) -> DataFrame:
     one folder per batch."""
     s = spec(spark, base, "household_v2")
     rows = prep.prepare(table(spark, base, "survey_records"), s, batch_cols=["batch_no"])
-    text = rows.select("batch_no", basket_text(rows, "row_values").alias("value"))
-    out = new_output_dir(spark, "prepared-baskets")
-    text.write.partitionBy("batch_no").text(out)
-    return spark.read.text(out).select(F.col("batch_no").cast("int").alias("batch_no"), "value")
+    text = materialize(rows.select("batch_no", basket_text(rows, "row_values").alias("value")),
+                       "basket-lines")
+    text.write.partitionBy("batch_no").text(new_output_dir(spark, "prepared-baskets"))
+    return text

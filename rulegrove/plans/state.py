@@ -143,16 +143,21 @@ def replay_basket_batches_job(spark: SparkSession, base: str) -> DataFrame:
     return state
 
 
+def _as_of_next_batch(store: SnapshotStore, rows: DataFrame) -> DataFrame:
+    """Renumber each batch's rows to the batch present after it; drop the last's."""
+    ids = sorted(store.complete())
+    follows = store.spark.createDataFrame(list(zip(ids, ids[1:])), "batch_no int, _next int")
+    return rows.join(follows, "batch_no").drop("batch_no").withColumnRenamed("_next", "batch_no")
+
+
 def _consecutive(store: SnapshotStore) -> DataFrame:
-    """``batch_no, items, before, after`` comparing state b-1 with state b."""
+    """``batch_no, items, before, after`` comparing each state with the one before it."""
     history = store.history()
-    before = history.select((F.col("batch_no") + 1).alias("batch_no"), "items",
-                            F.col("support").alias("before"))
+    before = _as_of_next_batch(store, history).select("batch_no", "items",
+                                                      F.col("support").alias("before"))
     after = history.where(F.col("batch_no") >= 1).select(
         "batch_no", "items", F.col("support").alias("after"))
-    batches = [b for b in store.complete() if b >= 1]
-    return (before.where(F.col("batch_no").isin(batches))
-            .join(after, ["batch_no", "items"], "full_outer"))
+    return before.join(after, ["batch_no", "items"], "full_outer")
 
 
 def snapshot_diff_job(spark: SparkSession, base: str) -> DataFrame:
@@ -188,13 +193,11 @@ def rule_changes_by_batch_job(spark: SparkSession, base: str) -> DataFrame:
     history = materialize(store.history(), "state-history")
     rules = materialize(association_rules(history, BASKET_MIN_CONFIDENCE, group_cols=["batch_no"]),
                         "state-rules")
-    before = rules.select((F.col("batch_no") + 1).alias("batch_no"), "antecedent", "consequent",
-                          F.col("confidence").alias("_before"))
+    before = _as_of_next_batch(store, rules).select(
+        "batch_no", "antecedent", "consequent", F.col("confidence").alias("_before"))
     after = rules.where(F.col("batch_no") >= 1).select(
         "batch_no", "antecedent", "consequent", F.col("confidence").alias("_after"))
-    batches = [b for b in store.complete() if b >= 1]
-    pairs = (before.where(F.col("batch_no").isin(batches))
-             .join(after, ["batch_no", "antecedent", "consequent"], "full_outer"))
+    pairs = before.join(after, ["batch_no", "antecedent", "consequent"], "full_outer")
     return (pairs.where(F.col("_before").isNull() | F.col("_after").isNull())
             .select("batch_no", "antecedent", "consequent",
                     F.when(F.col("_before").isNull(), F.lit("added")).otherwise(F.lit("removed"))
@@ -276,7 +279,8 @@ def _mine_one_batch(spark: SparkSession, base: str, baskets: DataFrame) -> DataF
 
 
 def mine_batch_job(spark: SparkSession, base: str) -> DataFrame:
-    baskets = household_batch_baskets(spark, base).where(F.col("batch_no") == 1)
+    first = table(spark, base, "survey_records").where("batch_no = 1")
+    baskets = household_batch_baskets(spark, base, first)
     return _mine_one_batch(spark, base, baskets)
 
 

@@ -1,5 +1,5 @@
-"""Session-level helpers: the shared work folder, materialised tables and
-size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and materialised
+tables."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 _RUN_ID = uuid.uuid4().hex[:12]
 
@@ -64,17 +60,5 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None = None,
-                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``limit``.
-
-    ``rows`` may carry a count already known to the caller.  Beyond the limit
-    the frame is returned unmarked and the planner shuffles both sides.
-    """
-    if rows is None:
-        rows = df.count()
-    return F.broadcast(df) if rows <= limit else df
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -39,7 +39,7 @@ def itemset_line_status(df: DataFrame, *, line_col: str = "line") -> DataFrame:
     has_tab = F.instr(line, "\t") > 0
     head = F.regexp_extract(line, _LAST_TAB, 1)
     tail = F.regexp_extract(line, _LAST_TAB, 2)
-    digits = tail.rlike("^[0-9]+$")
+    digits = tail.rlike(r"^[0-9]+\z")
     value = tail.try_cast("bigint")
     items = canonical_items(split_items(head))
     reason = (F.when(line.isNull() | (line == ""), F.lit("empty_line"))

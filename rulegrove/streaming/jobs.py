@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rulegrove.functions.spec import ColumnSpec
 from rulegrove.operators.incremental import SnapshotStore, replay_batches
 from rulegrove.operators.rules import association_rules
+from rulegrove.session import materialize
 from rulegrove.sources.baskets import parse_basket_lines
 
 
@@ -60,7 +61,9 @@ def start_itemset_state_stream(
     ``to_baskets`` turns a micro-batch into ``batch_col, items`` rows (one
     per basket of a batch).  With ``per_epoch`` the engine's micro-batches
     are the batches: micro-batch e becomes batch e + 1, whatever the rows'
-    own batch numbers.  Snapshots go to ``state_path/snapshots``; with
+    own batch numbers.  Otherwise every batch must arrive whole, in order, in
+    one micro-batch: later rows of a finished batch raise an error, since its
+    snapshot cannot take them.  Snapshots go to ``state_path/snapshots``; with
     ``rules_min_confidence`` the rules of each new state go to
     ``state_path/rules``.
     """
@@ -76,10 +79,9 @@ def start_itemset_state_stream(
         else:
             # One row per batch number present in this micro-batch.
             batch_ids = sorted(int(r[0]) for r in micro.select(batch_col).distinct().collect())
-        baskets = baskets.persist()
-        replay_batches(store, baskets, batch_ids, fraction=fraction, floor=floor,
-                       initial=initial, batch_col=batch_col)
-        baskets.unpersist()
+        store.refuse_late_rows(batch_ids, str(epoch_id))
+        replay_batches(store, materialize(baskets, "micro-batch"), batch_ids, fraction=fraction,
+                       floor=floor, initial=initial, batch_col=batch_col, source=str(epoch_id))
         if rules_min_confidence is not None:
             for b in batch_ids:
                 rules_out.write(b, association_rules(store.read(b), rules_min_confidence))

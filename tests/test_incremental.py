@@ -2,7 +2,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import as_dict, baskets_frame
+from frames import as_dict, baskets_frame
 from rulegrove.operators.incremental import (SnapshotStore, merge_itemsets, replay_batches,
                                              union_itemsets, update_itemsets)
 from rulegrove.operators.itemsets import frequent_itemsets

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bruteforce import frequent
-from conftest import as_dict, baskets_frame
+from frames import as_dict, baskets_frame
 from rulegrove.operators import candidates as cand
 from rulegrove.operators.itemsets import (LevelwiseMiner, frequent_itemsets, item_counts,
                                           min_support_count, relative_thresholds)

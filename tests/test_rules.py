@@ -1,7 +1,7 @@
 import pytest
 
 from bruteforce import frequent, rules as brute_rules
-from conftest import baskets_frame
+from frames import baskets_frame
 from rulegrove.operators.itemsets import frequent_itemsets
 from rulegrove.operators.rules import (association_rules, enumerate_rules, recommend,
                                        top_rules_per_consequent)

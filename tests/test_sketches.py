@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from bruteforce import frequent
-from conftest import as_dict, baskets_frame
+from frames import as_dict, baskets_frame
 from rulegrove.operators.sketches import heavy_items, sampled_itemsets
 
 
