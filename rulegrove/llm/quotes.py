@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from rulegrove.session import materialize
 
-# Up to three blanks may stand before each mark, one after the last.
-MARKS = r"^(?: {0,3}>)+ ?"
+# Up to three blanks may stand before each mark, one after the last.  The marks
+# are matched possessively, which keeps long runs of them off the Java stack.
+MARKS = r"^(?: {0,3}>)++ ?"
 
 
-def passages(text: Column) -> Column:
-    """array<struct<level, text>>: the runs of lines with one quote level.
+def with_passages(messages: DataFrame, text_col: str) -> DataFrame:
+    """Replace a text by ``parts``: its runs of lines with one quote level.
 
-    Level 0 is the message's own writing.  Lines are kept without their marks.
+    ``parts`` is array<struct<level, text>>.  Level 0 is the message's own
+    writing.  Lines are kept without their marks.  Lines and run starts are
+    columns of their own, so each is worked out once for a message and not once
+    for every line of it.
     """
     def line(raw: Column) -> Column:
         marks = F.regexp_extract(raw, MARKS, 0)
@@ -29,14 +33,20 @@ def passages(text: Column) -> Column:
             (F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))).alias("level"),
             F.regexp_replace(raw, MARKS, "").alias("text"))
 
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line)
-    starts = F.filter(F.transform(lines, lambda x, i: F.when(
-        (i == 0) | (x["level"] != F.get(lines, F.greatest(i - 1, F.lit(0)))["level"]), i)), lambda i: i.isNotNull())
-    return F.transform(starts, lambda start, k: F.struct(
-        F.get(lines, start)["level"].alias("level"),
-        F.array_join(F.transform(
-            F.slice(lines, start + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - start),
-            lambda x: x["text"]), "\n").alias("text")))
+    lines, starts = F.col("_lines"), F.col("_starts")
+    return messages.withColumn(
+        "_lines", F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), line)
+    ).withColumn(
+        "_starts", F.filter(F.transform(lines, lambda x, i: F.when(
+            (i == 0) | (x["level"] != F.get(lines, F.greatest(i - 1, F.lit(0)))["level"]), i)),
+            lambda i: i.isNotNull())
+    ).withColumn(
+        "parts", F.transform(starts, lambda start, k: F.struct(
+            F.get(lines, start)["level"].alias("level"),
+            F.array_join(F.transform(
+                F.slice(lines, start + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - start),
+                lambda x: x["text"]), "\n").alias("text")))
+    ).drop(text_col, "_lines", "_starts")
 
 
 def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str = "turn",
@@ -53,8 +63,8 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str =
     conversation or order value are threads of their own.
     """
     split = materialize(
-        messages.select(F.col(conversation).alias("conv"), F.col(order).alias("turn"),
-                        passages(F.col(text_col)).alias("parts"))
+        with_passages(messages.select(F.col(conversation).alias("conv"), F.col(order).alias("turn"),
+                                      F.col(text_col).alias("text")), "text")
         .select("conv", "turn",
                 F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["text"]), "\n")
                 .alias("own_text"),

@@ -195,6 +195,15 @@ def test_quotes_link_to_the_first_writer(spark):
     assert [found[t].own_text for t in range(5)] == ["Shall we meet?", "Yes,\nat noon.", "Fine.", "What?", ""]
 
 
+def test_long_messages_with_many_quotes(spark):
+    # Made up: 20,000 lines that change between own and quoted text, and a line of nothing but marks.
+    lines = "\n".join("> " * (i % 2) + f"line {i}" for i in range(20_000))
+    rows = spark.createDataFrame([(1, 0, lines), (1, 1, ">" * 200_000 + " x")], "conv_id long, turn int, text string")
+    found = by_id(quotes.link_quotes(rows), "turn")
+    assert (found[0].n_quotes, found[1].n_quotes, found[1].own_text) == (10_000, 1, "")
+    assert found[0].own_text.split("\n") == [f"line {i}" for i in range(0, 20_000, 2)]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_groups(none).count() == 0
