@@ -83,19 +83,21 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str =
         .groupBy("conv", "turn").agg(
             F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("reply_to"),
             F.count_distinct("level", "hash").alias("n_linked")), "replies")
-    # Follow the replies upwards in doubling steps; each round halves what is left.
-    climb = replies.select("conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"))
-    while True:
-        above = climb.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("next"),
-                             F.col("depth").alias("more"))
-        after = materialize(climb.join(above, ["conv", "thread"], "left").select(
-            "conv", "turn", F.coalesce("next", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "reply-roots")
-        climb = after.drop("moved")
-        if after.where("moved").isEmpty():
-            break
-    tree = materialize(replies.join(climb, ["conv", "turn"]), "reply-tree")
+    # Follow the replies upwards in doubling steps.  A reply whose thread is known
+    # leaves the search, so a round costs only what deeper replies are left.
+    parents = replies.select("conv", F.col("turn").alias("reply_to"), F.lit(False).alias("top"))
+    steps = materialize(replies.join(parents, ["conv", "reply_to"], "left").select(
+        "conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+        F.coalesce("top", F.lit(True)).alias("top")), "reply-steps")
+    climb, left = steps.where("top"), steps.where("not top")
+    while not left.isEmpty():
+        above = climb.union(left).select("conv", F.col("turn").alias("thread"), F.col("thread").alias("next"),
+                                         F.col("depth").alias("more"), "top")
+        steps = materialize(left.drop("top").join(above, ["conv", "thread"]).select(
+            "conv", "turn", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), "top"),
+            "reply-steps")
+        climb, left = climb.union(steps.where("top")), steps.where("not top")
+    tree = materialize(replies.join(climb.drop("top"), ["conv", "turn"]), "reply-tree")
     return split.join(tree, ["conv", "turn"], "left").select(
         F.col("conv").alias(conversation), F.col("turn").alias(order), "reply_to",
         F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
