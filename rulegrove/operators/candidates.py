@@ -13,10 +13,11 @@ range after its last item, and an equi-join on the rank gives the items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rulegrove.operators.itemsets import item_counts
 from rulegrove.session import materialize
 
 
@@ -81,6 +82,26 @@ def prune_candidates(candidates: DataFrame, previous: DataFrame,
     return candidates.join(failing, [*g, "items"], "left_anti")
 
 
+def with_rarest_item(sets: DataFrame, baskets: DataFrame, col: str,
+                     group_cols: list[str] | None = None) -> DataFrame:
+    """Add ``_key`` to rows with an item array: its item in the fewest baskets.
+
+    A basket can only hold all of the array if it holds that item, so joining
+    baskets on it alone meets every match and few others.
+    """
+    g = list(group_cols or [])
+    counts = item_counts(baskets, group_cols=g)
+    keys = (sets.select(*g, col).distinct().select(*g, col, F.explode(col).alias("item"))
+            .join(counts, [*g, "item"], "left").groupBy(*g, col)
+            .agg(F.min_by("item", F.struct(F.coalesce("support", F.lit(0)), "item")).alias("_key")))
+    return sets.join(keys, [*g, col])
+
+
+def holds_all(items: str, wanted: str) -> Column:
+    """Whether array ``items`` holds every item of array ``wanted``."""
+    return F.size(F.array_except(wanted, items)) == 0
+
+
 def count_support(baskets: DataFrame, chosen: DataFrame, *,
                   group_cols: list[str] | None = None,
                   by: list[str] | None = None) -> DataFrame:
@@ -90,30 +111,18 @@ def count_support(baskets: DataFrame, chosen: DataFrame, *,
     (0 when no basket holds one).  ``by`` instead splits the count of each
     chosen itemset by basket columns and gives only non-zero rows.
 
-    Basket items join the chosen itemsets holding them; a basket contains an
-    itemset when the number of matches equals the itemset's size.  Matches of
-    one basket come from the same task, so they are summed before the
-    shuffle, and no basket is ever paired with an itemset it shares no item
-    with.
+    A basket meets the itemsets whose rarest item it holds, and the other items
+    are tested on its array in the same row.  Only counts are shuffled.
     """
     g = list(group_cols or [])
     by = list(by or [])
-    sets = materialize(chosen.select(*g, "items").distinct()
-                       .withColumn("_set", F.monotonically_increasing_id()), "chosen-itemsets")
-    n = sets.count()
-    by_item = (sets.select(*g, "_set", F.size("items").alias("_need"),
-                    F.explode("items").alias("item")))
-    # The basket id is assigned before the explode, so every item of one
-    # basket carries the same id, and written once so it never changes.
-    numbered = baskets.select(*g, *by, F.monotonically_increasing_id().alias("_tid"), "items")
-    held = materialize(numbered.select(*g, *by, "_tid", F.explode(F.array_distinct("items")).alias("item")),
-                       "basket-items")
-    contained = (held.join(by_item, [*g, "item"])
-                 .groupBy("_tid", *by, "_set", "_need").agg(F.count(F.lit(1)).alias("_have"))
-                 .where(F.col("_have") == F.col("_need")))
-    counts = contained.groupBy("_set", *by).agg(F.count(F.lit(1)).alias("support"))
-    if by:
-        return (counts.join(sets, "_set")
-                .select(*g, "items", *by, F.col("support").cast("bigint").alias("support")))
-    return (sets.join(counts, "_set", "left")
-            .select(*g, "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")))
+    sets = materialize(
+        with_rarest_item(chosen.select(*g, "items").distinct(), baskets, "items", g)
+        .withColumnRenamed("items", "_wanted").withColumn("_set", F.monotonically_increasing_id()),
+        "chosen-itemsets")
+    held = baskets.select(*g, *by, "items", F.explode(F.array_distinct("items")).alias("_key"))
+    counts = (held.join(sets, [*g, "_key"]).where(holds_all("items", "_wanted"))
+              .groupBy("_set", *by).agg(F.count(F.lit(1)).alias("support")))
+    found = sets.join(counts, "_set", "inner" if by else "left")
+    return found.select(*g, F.col("_wanted").alias("items"), *by,
+                        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"))

@@ -4,8 +4,8 @@ and Association Rule Mining*, KDD 1998).
 Rules whose consequent is one class label are mined from labelled baskets;
 a new basket takes the label of its best applying rule (highest confidence,
 then support, then fewest antecedent items), or the most frequent training
-label when no rule applies.  Finding applying rules joins basket items to
-antecedent items, never baskets to rules.
+label when no rule applies.  A basket meets only rules whose antecedent's
+rarest item it holds.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulegrove.operators.candidates import holds_all, with_rarest_item
 from rulegrove.operators.itemsets import frequent_itemsets
 from rulegrove.operators.rules import association_rules
 from rulegrove.session import materialize
@@ -33,16 +34,10 @@ def class_rules(train: DataFrame, labels: list[str], min_support: int,
 def predict(records: DataFrame, rules: DataFrame, default_label: str, *,
             id_col: str = "record_id") -> DataFrame:
     """The label of the best applying rule for each record."""
-    numbered = materialize(rules.withColumn("_rule", F.monotonically_increasing_id()), "class-rules")
-    by_item = (numbered.select("_rule", F.size("antecedent").alias("_need"),
-                        F.explode("antecedent").alias("item")))
-    held = records.select(id_col, F.explode("items").alias("item"))
-    applying = (held.join(by_item, "item")
-                .groupBy(id_col, "_rule", "_need").agg(F.count(F.lit(1)).alias("_have"))
-                .where(F.col("_have") == F.col("_need")).select(id_col, "_rule"))
-    ranked = applying.join((numbered.select("_rule", "label", "confidence", "support",
-                        F.size("antecedent").alias("_len"))), "_rule")
-    best = ranked.groupBy(id_col).agg(F.max_by("label", F.struct(
-        "confidence", "support", (-F.col("_len")).alias("_short"))).alias("_best"))
+    keyed = materialize(with_rarest_item(rules, records, "antecedent"), "class-rules")
+    held = records.select(id_col, "items", F.explode(F.array_distinct("items")).alias("_key"))
+    best = (held.join(keyed, "_key").where(holds_all("items", "antecedent"))
+            .groupBy(id_col).agg(F.max_by("label", F.struct(
+                "confidence", "support", (-F.size("antecedent")).alias("_short"), "label")).alias("_best")))
     return (records.select(id_col).join(best, id_col, "left")
             .select(id_col, F.coalesce("_best", F.lit(default_label)).alias("predicted_band")))

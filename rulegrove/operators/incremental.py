@@ -21,7 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulegrove.functions.expressions import canonical_items
-from rulegrove.operators.itemsets import itemset_schema
+from rulegrove.functions.spec import ColumnSpec
+from rulegrove.operators.itemsets import frequent_itemsets, itemset_schema, relative_thresholds
+from rulegrove.operators.prepare import prepare, to_baskets
+from rulegrove.operators.rules import association_rules
+from rulegrove.session import materialize
 
 _MARKER = "_SNAPSHOT_COMPLETE"
 _PREFIX = "snapshot-"
@@ -63,6 +67,32 @@ def sum_itemsets(itemsets: DataFrame, group_cols: list[str] | None = None) -> Da
             .groupBy(*g, "items").agg(F.sum("support").cast("bigint").alias("support")))
 
 
+def mine_batch(records: DataFrame, spec: ColumnSpec, stored: DataFrame | None, *, min_support: int,
+               merged_min_support: int, min_confidence: float) -> tuple[DataFrame, DataFrame]:
+    """Take one batch of records into a state: the merged itemsets and their rules.
+
+    The records are prepared by ``spec`` and mined with ``min_support``.  Their
+    itemsets are added to ``stored`` (``items, support``; None for no earlier
+    state), and sums below ``merged_min_support`` leave.
+    """
+    rows = to_baskets(prepare(records, spec), keep=[]).select("items")
+    mined = frequent_itemsets(materialize(rows, "batch-baskets"), min_support)
+    merged = materialize(merge_itemsets(stored, mined, merged_min_support), "merged-state")
+    return merged, association_rules(merged, min_confidence)
+
+
+def carry_state(state: DataFrame, mined: DataFrame, merged_min: dict[int, int], order: list[int],
+                batch_col: str = "batch_no") -> DataFrame:
+    """Merge the itemsets of the batches into ``state`` in the given order.
+
+    ``merged_min`` is the minimum that sums must reach at each batch's merge.
+    """
+    for b in order:
+        batch = mined.where(F.col(batch_col) == b).select("items", "support")
+        state = materialize(merge_itemsets(state, batch, merged_min[b]), "carried-state")
+    return state
+
+
 class SnapshotStore:
     """Immutable snapshots, one per batch id, below ``path``.
 
@@ -198,9 +228,6 @@ def replay_batches(store: SnapshotStore, baskets: DataFrame, batch_ids: list[int
     snapshot before it.  Batches with a complete snapshot are skipped, and
     ``until`` stops after that batch.
     """
-    from rulegrove.operators.itemsets import frequent_itemsets, relative_thresholds
-    from rulegrove.session import materialize
-
     spark = store.spark
     if not store.has(0):
         store.write(0, initial if initial is not None else empty_itemsets(spark))

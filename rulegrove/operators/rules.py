@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulegrove.operators.candidates import holds_all, with_rarest_item
+from rulegrove.session import materialize
+
 
 # Masks are produced in two nested explodes of at most 2^_CHUNK_BITS values,
 # so no single generated array grows with the itemset size.
@@ -101,29 +104,17 @@ def top_rules_per_consequent(rules: DataFrame, n: int = 3) -> DataFrame:
             .select("consequent", "antecedent", "confidence", "rank"))
 
 
-def recommend(baskets: DataFrame, rules: DataFrame, *, id_col: str = "basket_id",
-              n_rules: int | None = None) -> DataFrame:
+def recommend(baskets: DataFrame, rules: DataFrame, *, id_col: str = "basket_id") -> DataFrame:
     """Items that applying rules predict and the basket lacks.
 
-    A rule applies when the basket holds all of its antecedent.  This is
-    found without pairing baskets with rules: basket items join the
-    antecedent items they equal, and a rule applies to a basket when the
-    number of matches equals the antecedent's size.  The score of an item
-    is the highest confidence among applying rules whose consequent holds it.
+    A rule applies when the basket holds all of its antecedent.  A basket meets
+    the rules whose antecedent's rarest item it holds; the rest is tested on its
+    array.  The score of an item is the highest confidence among applying rules
+    whose consequent holds it.
     """
-    numbered = rules.select(F.monotonically_increasing_id().alias("_rule"),
-                            "antecedent", "consequent", "confidence")
-    from rulegrove.session import materialize
-
-    numbered = materialize(numbered, "numbered-rules")
-    by_item = (numbered.select("_rule", F.size("antecedent").alias("_need"),
-                        F.explode("antecedent").alias("item")))
-    held = baskets.select(id_col, F.explode("items").alias("item"))
-    applying = (held.join(by_item, "item")
-                .groupBy(id_col, "_rule", "_need").agg(F.count(F.lit(1)).alias("_have"))
-                .where(F.col("_have") == F.col("_need"))
-                .select(id_col, "_rule"))
-    consequents = (numbered.select("_rule", "confidence", F.explode("consequent").alias("item")))
-    suggested = applying.join(consequents, "_rule")
-    return (suggested.join(held, [id_col, "item"], "left_anti")
+    keyed = materialize(with_rarest_item(
+        rules.select("antecedent", "consequent", "confidence"), baskets, "antecedent"), "keyed-rules")
+    held = baskets.select(id_col, "items", F.explode(F.array_distinct("items")).alias("_key"))
+    return (held.join(keyed, "_key").where(holds_all("items", "antecedent"))
+            .select(id_col, "confidence", F.explode(F.array_except("consequent", "items")).alias("item"))
             .groupBy(id_col, "item").agg(F.max("confidence").alias("score")))

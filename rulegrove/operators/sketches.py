@@ -5,9 +5,8 @@
   most ``k`` counters; summaries are summed per item by Spark, so the
   estimate of an item is at most its true count and at least the true count
   minus ``M / (k + 1)`` for ``M`` item occurrences.
-* ``sampled_itemsets``: Toivonen's sampling (VLDB 1996): mine a sample at a
-  lowered threshold to find candidates, then count the candidates exactly
-  in one pass over all baskets.
+* ``sampled_itemsets``: mine one sample, large enough for the threshold, and
+  scale its counts up.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulegrove.operators.candidates import count_support
 from rulegrove.operators.itemsets import frequent_itemsets
 from rulegrove.session import materialize
 
@@ -72,18 +70,18 @@ def heavy_items(baskets: DataFrame, *, min_fraction: float, epsilon: float) -> D
 
 
 def sampled_itemsets(baskets: DataFrame, min_support: int, *, seed: int = 17,
-                     sample_support: int = 100, slack: float = 0.5) -> DataFrame:
-    """Itemsets with support at least ``min_support``, found from a sample.
+                     sample_support: int = 2500) -> DataFrame:
+    """Itemsets with an estimated support of at least ``min_support``.
 
-    The sample fraction makes an itemset of support ``1.2 * min_support``
-    expect ``sample_support`` occurrences in the sample, and candidates are
-    mined there at ``slack`` times that expectation.  Candidates are then
-    counted exactly, so every estimate equals the true support.
+    An itemset at the threshold expects ``sample_support`` baskets in the
+    sample, so its estimate strays by about ``1 / sqrt(sample_support)``: 2% by
+    default.  The cost of mining stops growing with the data.  A table whose
+    threshold is below ``sample_support`` is mined whole.
     """
-    fraction = min(1.0, sample_support / (1.2 * min_support))
-    sample = materialize(baskets.sample(fraction=fraction, seed=seed), "basket-sample")
-    lowered = max(1, int(slack * 1.2 * min_support * fraction))
-    candidates = materialize(frequent_itemsets(sample, lowered).select("items"), "sample-candidates")
-    exact = count_support(baskets, candidates)
-    return (exact.where(F.col("support") >= min_support)
-            .select("items", F.col("support").alias("support_estimate")))
+    fraction = min(1.0, sample_support / min_support)
+    if fraction == 1.0:
+        found = frequent_itemsets(baskets, min_support)
+    else:
+        sample = materialize(baskets.sample(fraction=fraction, seed=seed), "basket-sample")
+        found = frequent_itemsets(sample, max(1, round(min_support * fraction)))
+    return found.select("items", F.round(F.col("support") / F.lit(fraction)).cast("bigint").alias("support_estimate"))

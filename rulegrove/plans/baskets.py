@@ -9,7 +9,7 @@ baskets unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulegrove.operators import candidates as cand
@@ -257,6 +257,32 @@ def weekly_basket_rules_job(spark: SparkSession, base: str) -> DataFrame:
     return association_rules(found, BASKET_MIN_CONFIDENCE, group_cols=["batch_no"])
 
 
+def next_week_rule_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """How each week's rules do on the baskets of the next week that has any."""
+    baskets = basket_table(spark, base)
+    limits = batch_thresholds(baskets, "batch_no", BASKET_FRACTION)
+    found = materialize(frequent_itemsets(baskets, limits, group_cols=["batch_no"]), "weekly-itemsets")
+    weeks = limits.select("batch_no", F.lead("batch_no").over(Window.orderBy("batch_no")).alias("next_batch_no"))
+    rules = materialize(
+        association_rules(found, BASKET_MIN_CONFIDENCE, group_cols=["batch_no"])
+        .join(weeks.where("next_batch_no is not null"), "batch_no")
+        .withColumn("whole", F.array_sort(F.concat("antecedent", "consequent"))), "rules-to-check")
+    week = F.col("next_batch_no").alias("batch_no")
+    chosen = rules.select(week, F.col("antecedent").alias("items")).union(rules.select(week, "whole"))
+    counts = materialize(cand.count_support(baskets, chosen, group_cols=["batch_no"]), "next-week-supports")
+
+    def support_of(col: str, name: str) -> DataFrame:
+        return counts.select(F.col("batch_no").alias("next_batch_no"), F.col("items").alias(col),
+                             F.col("support").alias(name))
+
+    return (rules.join(support_of("antecedent", "next_antecedent_support"), ["next_batch_no", "antecedent"])
+            .join(support_of("whole", "next_support"), ["next_batch_no", "whole"])
+            .select("batch_no", "antecedent", "consequent", "next_batch_no", "confidence",
+                    "next_antecedent_support", "next_support",
+                    F.try_divide(F.col("next_support").cast("double"), F.col("next_antecedent_support").cast("double"))
+                    .alias("next_confidence")))
+
+
 # Reference SQL for count_support: each distinct stored basket itemset
 # against every basket, support 0 when no basket holds it.
 COUNT_SUPPORT_SQL = _BASKET_ITEMS_SQL + """

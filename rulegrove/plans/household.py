@@ -9,6 +9,8 @@ of each prepared row per batch.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,6 +194,16 @@ def income_band_rules_job(spark: SparkSession, base: str) -> DataFrame:
             .select("antecedent", "consequent", "support", "confidence"))
 
 
+def household_rules_by_batch_job(spark: SparkSession, base: str) -> DataFrame:
+    """Attribute rules of each weekly batch, from that batch's own itemsets."""
+    rows = prep.prepare(records(spark, base), spec(spark, base, "household_v1"), batch_cols=["batch_no"])
+    baskets = materialize(prep.to_baskets(rows, keep=["batch_no"]).select("batch_no", "items"), "weekly-households")
+    limits = materialize(relative_thresholds(baskets, ["batch_no"], HOUSEHOLD_FRACTION, SUPPORT_FLOOR),
+                         "weekly-thresholds")
+    found = materialize(frequent_itemsets(baskets, limits, group_cols=["batch_no"]), "weekly-household-itemsets")
+    return association_rules(found, HOUSEHOLD_MIN_CONFIDENCE, group_cols=["batch_no"])
+
+
 def per_site_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     """Each collecting site mined on its own under household_v2, in one
     grouped pass, with ``max(5, ceil(0.05 * N_site))``."""
@@ -219,8 +231,11 @@ def predict_income_band_job(spark: SparkSession, base: str) -> DataFrame:
     majority = (train.select(F.explode("items").alias("item")).where(F.col("item").isin(band))
                 .groupBy("item").count().orderBy(F.desc("count"), "item").first())
     default = majority["item"] if majority else band[0]
-    test = labelled.where(F.col("batch_no") >= 10).select(
-        "record_id", F.filter("row_values", lambda x: ~x.startswith("income_band=")).alias("items"))
+    # The band is what is asked for, so a record without a valid one is predicted too.
+    others = replace(s, rules=tuple(r for r in s.rules if r.field != "income_band"))
+    later = records(spark, base).where(F.col("batch_no") >= 10)
+    test = materialize(prep.drop_invalid(later, others, ["record_id"], qualify=True)
+                       .withColumnRenamed("row_values", "items"), "records-to-predict")
     predicted = predict(test, rules, default)
     return predicted.select("record_id",
                             F.regexp_replace("predicted_band", "^income_band=", "").alias("predicted_band"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rulegrove.operators import prepare as prep
 from rulegrove.operators import summaries
 from rulegrove.operators.candidates import count_support
-from rulegrove.operators.incremental import (SnapshotStore, merge_itemsets, replay_batches,
+from rulegrove.operators.incremental import (SnapshotStore, carry_state, merge_itemsets, replay_batches,
                                              sum_itemsets, union_itemsets)
-from rulegrove.operators.itemsets import frequent_itemsets, min_support_count
+from rulegrove.operators.itemsets import frequent_itemsets, relative_thresholds
 from rulegrove.operators.rules import association_rules
 from rulegrove.plans.baskets import BASKET_MIN_CONFIDENCE, all_frequent_itemsets
 from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_table,
@@ -43,12 +43,17 @@ FROM stored GROUP BY state_name, items
 """
 
 
+def quarantine_unreadable_lines(lines: DataFrame) -> None:
+    """Write the stored lines that cannot be read, with their file and reason."""
+    out = new_output_dir(lines.sparkSession, "quarantine-itemsets")
+    quarantined_itemset_lines(lines, keep=["state_name", "file_name", "level"]).write.parquet(out)
+
+
 def read_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     """Readable stored lines of all states and levels; unreadable ones are
     written to a quarantine table with their file and reason."""
     lines = table(spark, base, "stored_itemsets")
-    out = new_output_dir(spark, "quarantine-itemsets")
-    quarantined_itemset_lines(lines, keep=["state_name", "file_name", "level"]).write.parquet(out)
+    quarantine_unreadable_lines(lines)
     return parse_itemset_lines(lines, keep=["state_name", "file_name", "level"])
 
 
@@ -71,6 +76,18 @@ def stored_state(spark: SparkSession, base: str, state_name: str) -> DataFrame:
     return sum_itemsets(stored_itemsets(spark, base, state_name))
 
 
+def rules_from_stored_state_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rules of every stored state, from its text lines alone.
+
+    A confidence above 1 shows an antecedent stored with too small a support.
+    """
+    lines = table(spark, base, "stored_itemsets")
+    quarantine_unreadable_lines(lines)
+    states = materialize(sum_itemsets(parse_itemset_lines(lines, keep=["state_name"]), ["state_name"]),
+                         "stored-states")
+    return association_rules(states, BASKET_MIN_CONFIDENCE, group_cols=["state_name"], keep_supports=True)
+
+
 # ---------------------------------------------------------- one merge of baskets
 
 def _stored_and_new(spark: SparkSession, base: str):
@@ -94,6 +111,7 @@ def merge_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
 def merge_and_derive_rules_job(spark: SparkSession, base: str) -> DataFrame:
     """Merge, write the merged state per level as a new snapshot, and
     derive and write the rules of the merged state."""
+    quarantine_unreadable_lines(table(spark, base, "stored_itemsets").where("state_name = 'baskets'"))
     stored, new, s = _stored_and_new(spark, base)
     out = new_output_dir(spark, "merged-state")
     store = SnapshotStore(spark, out)
@@ -241,6 +259,26 @@ def itemset_support_by_batch_job(spark: SparkSession, base: str) -> DataFrame:
             .select("items", "batch_no", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")))
 
 
+def merge_order_sensitivity_job(spark: SparkSession, base: str) -> DataFrame:
+    """Itemsets whose final support depends on the order of the weekly merges.
+
+    The merged minimum is twice each batch's own minimum support, so an itemset
+    may leave the state in one order and stay in the other.
+    """
+    baskets = basket_table(spark, base)
+    limits = materialize(relative_thresholds(baskets, ["batch_no"], BASKET_FRACTION, SUPPORT_FLOOR),
+                         "batch-thresholds")
+    mined = materialize(frequent_itemsets(baskets, limits, group_cols=["batch_no"]), "batch-itemsets")
+    # One row per batch.
+    merged_min = {r.batch_no: 2 * r.min_support for r in limits.collect()}
+    start = materialize(stored_state(spark, base, "baskets"), "stored-state")
+    ascending = carry_state(start, mined, merged_min, sorted(merged_min))
+    descending = carry_state(start, mined, merged_min, sorted(merged_min, reverse=True))
+    return (ascending.select("items", F.col("support").alias("ascending_support"))
+            .join(descending.select("items", F.col("support").alias("descending_support")), "items", "full_outer")
+            .where(~F.col("ascending_support").eqNullSafe(F.col("descending_support"))))
+
+
 # --------------------------------------------------------------- household state
 
 def household_batch_baskets(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
@@ -271,6 +309,7 @@ def _mine_one_batch(spark: SparkSession, base: str, baskets: DataFrame) -> DataF
     """Merge batch 1 into the stored household state, write the merged state
     as snapshot 1 next to the stored state (snapshot 0), and write its
     rules as text."""
+    quarantine_unreadable_lines(table(spark, base, "stored_itemsets").where("state_name = 'household_v2'"))
     store = household_state(spark, base, baskets, [1])
     merged = store.read(1)
     rules = association_rules(merged, HOUSEHOLD_STATE_MIN_CONFIDENCE)

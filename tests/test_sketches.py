@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bruteforce import frequent
 from frames import as_dict, baskets_frame
@@ -31,11 +32,12 @@ def test_heavy_items_bounds(spark):
 
 
 def test_sampled_itemsets_bounds(spark):
+    # 50 copies of each basket, so that the sample is a part of the table.
     rows = skewed_rows(5)
-    s = 120
-    truth = frequent(rows, int(0.8 * s))
-    got = as_dict(sampled_itemsets(baskets_frame(spark, rows), s, sample_support=60),
-                  "items", "support_estimate")
+    s = 120 * 50
+    truth = {x: 50 * v for x, v in frequent(rows, int(0.8 * 120)).items()}
+    many = baskets_frame(spark, rows).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    got = as_dict(sampled_itemsets(many.select("items"), s), "items", "support_estimate")
     for x, v in truth.items():
         if v >= 1.2 * s:
             assert x in got
