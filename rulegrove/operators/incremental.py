@@ -167,11 +167,17 @@ class SnapshotStore:
                     f"rows of batch {b} arrived in delivery {source}, but the state of batch "
                     f"{min(later)} is already complete; deliver each batch whole and in order")
 
-    def write(self, batch_id: int, itemsets: DataFrame, source: str | None = None) -> DataFrame:
-        """Write a snapshot to a new folder and mark it complete."""
+    def write(self, batch_id: int, itemsets: DataFrame, source: str | None = None,
+              text: DataFrame | None = None) -> DataFrame:
+        """Write a snapshot to a new folder and mark it complete.
+
+        ``text`` lines go to its subfolder ``_text``, which table readers skip.
+        """
         folder = f"{self.path}/{_PREFIX}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         out = itemsets.select(*self.columns) if self.columns else itemsets
         out.write.mode("errorifexists").parquet(folder)
+        if text is not None:
+            text.write.text(f"{folder}/_text")
         if source is not None:
             self._fs.create(self._Path(folder, _SOURCE + source), False).close()
         self._fs.create(self._Path(folder, _MARKER), False).close()
@@ -216,14 +222,14 @@ def update_itemsets(store: SnapshotStore, batch_id: int, mined: DataFrame | None
 def replay_batches(store: SnapshotStore, baskets: DataFrame, batch_ids: list[int], *,
                    fraction: str, floor: int = 5, initial: DataFrame | None = None,
                    batch_col: str = "batch_no", until: int | None = None,
-                   merged_min_support: int | None = None,
+                   merged_min_support: int | None = None, merged_factor: int = 1,
                    source: str | None = None) -> SnapshotStore:
     """Carry the state through ``batch_ids`` in ascending order.
 
     Snapshot 0 is ``initial`` (the imported state).  Batch b is mined with
     ``max(floor, ceil(fraction * N_b))``; sums below ``merged_min_support``,
-    by default the same value, leave the merged state.  The batches still to do are mined together
-    in one grouped pass, since mining a batch does not depend on the state;
+    by default ``merged_factor`` times that value, leave the merged state.  The
+    batches still to do are mined together in one grouped pass, since mining a batch does not depend on the state;
     the merges then run in batch order, each reading the newest complete
     snapshot before it.  Batches with a complete snapshot are skipped, and
     ``until`` stops after that batch.
@@ -246,6 +252,6 @@ def replay_batches(store: SnapshotStore, baskets: DataFrame, batch_ids: list[int
     for b in pending:
         n_b, m_b = limits.get(b, (0, floor))
         update_itemsets(store, b, mined.where(F.col(batch_col) == b).select("items", "support"),
-                        int(m_b) if merged_min_support is None else merged_min_support,
+                        merged_factor * int(m_b) if merged_min_support is None else merged_min_support,
                         n_baskets=int(n_b), source=source)
     return store

@@ -1,18 +1,14 @@
 """Approximate answers in bounded memory.
 
-* ``heavy_items``: frequent items from mergeable Misra-Gries summaries
-  (Agarwal et al., *Mergeable Summaries*, PODS 2012).  Each task keeps at
-  most ``k`` counters; summaries are summed per item by Spark, so the
-  estimate of an item is at most its true count and at least the true count
-  minus ``M / (k + 1)`` for ``M`` item occurrences.
+* ``heavy_items``: frequent items by lossy counting (Manku and Motwani, VLDB
+  2002).  Each task lowers its counters as it reads on and keeps those above
+  zero; Spark sums what is left per item.
 * ``sampled_itemsets``: mine one sample, large enough for the threshold, and
   scale its counts up.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,30 +16,26 @@ from rulegrove.operators.itemsets import frequent_itemsets
 from rulegrove.session import materialize
 
 
-def misra_gries_summarizer(k: int):
-    """A ``mapInPandas`` function summarising a task's ``item`` column into
-    at most ``k`` counters.
+def lossy_counter(epsilon: float):
+    """A ``mapInPandas`` function that counts the items of a task's baskets.
 
-    Each Arrow batch is counted exactly and added to the running summary;
-    whenever more than ``k`` counters remain, the (k+1)-th largest count is
-    subtracted from all and the counters left without a positive count are
-    dropped.  The function is self-contained so tasks need nothing but
-    pandas.
+    After n baskets all counters together have been lowered by ``epsilon * n``
+    at most, so no count falls short by more, and few items stay above zero.
+    A row without an item gives the number of baskets.
     """
 
-    def summarize(batches):
+    def count(batches):
         import pandas as pd
 
-        summary = pd.Series(dtype="int64")
+        counters, seen, lowered = pd.Series(dtype="int64"), 0, 0
         for pdf in batches:
-            summary = summary.add(pdf["item"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > k:
-                summary = summary - summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"item": summary.index.astype(str),
-                            "count": summary.values.astype("int64")})
+            counters = counters.add(pdf["items"].explode().value_counts(), fill_value=0).astype("int64")
+            seen += len(pdf)
+            step = int(epsilon * seen) - lowered
+            counters, lowered = counters[counters > step] - step, lowered + step
+        yield pd.DataFrame({"item": [None, *counters.index], "count": [seen, *counters]})
 
-    return summarize
+    return count
 
 
 def heavy_items(baskets: DataFrame, *, min_fraction: float, epsilon: float) -> DataFrame:
@@ -51,22 +43,14 @@ def heavy_items(baskets: DataFrame, *, min_fraction: float, epsilon: float) -> D
 
     Every item with true support at least ``min_fraction * N`` is returned,
     none below ``(min_fraction - epsilon) * N``, and each estimate is within
-    ``epsilon * N`` below the true support.
+    ``epsilon * N`` below the true support.  ``baskets`` is read once.
     """
-    distinct_items = baskets.select(F.array_distinct("items").alias("items"))
-    totals = distinct_items.agg(F.count(F.lit(1)).alias("n"),
-                                F.sum(F.size("items")).alias("m")).first()
-    n, m = int(totals["n"]), int(totals["m"] or 0)
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "item string, support_estimate bigint")
-    # The summed summaries undercount by at most m / (k + 1) for m item
-    # occurrences, so k grows with the mean basket size, never with n.
-    k = max(1, math.ceil(m / (epsilon * n)))
-    items = distinct_items.select(F.explode("items").alias("item"))
-    summaries = items.mapInPandas(misra_gries_summarizer(k), "item string, count bigint")
-    estimates = summaries.groupBy("item").agg(F.sum("count").cast("bigint").alias("support_estimate"))
-    floor = (min_fraction - epsilon) * n
-    return estimates.where(F.col("support_estimate") >= F.lit(floor))
+    counts = baskets.select(F.array_distinct("items").alias("items")) \
+        .mapInPandas(lossy_counter(epsilon), "item string, count bigint")
+    estimates = materialize(counts.groupBy("item").agg(F.sum("count").alias("support_estimate")), "item-estimates")
+    total = estimates.where("item is null").first()
+    n = total.support_estimate if total else 0
+    return estimates.where(F.col("item").isNotNull() & (F.col("support_estimate") >= (min_fraction - epsilon) * n))
 
 
 def sampled_itemsets(baskets: DataFrame, min_support: int, *, seed: int = 17,

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from rulegrove.operators import candidates as cand
 from rulegrove.operators import summaries
+from rulegrove.operators.cumulative import cumulative_itemsets
 from rulegrove.operators.itemsets import (LevelwiseMiner, frequent_itemsets, item_counts,
                                           relative_thresholds)
 from rulegrove.operators.rules import (association_rules, enumerate_rules, recommend,
                                        rule_confidence, top_rules_per_consequent)
-from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_table,
+from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_rows, basket_table,
                                     basket_threshold, table)
 from rulegrove.session import materialize, new_output_dir
 from rulegrove.sources.baskets import parse_basket_lines
@@ -97,7 +98,7 @@ def read_baskets_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return item_counts(basket_table(spark, base))
+    return item_counts(basket_rows(spark, base))
 
 
 def frequent_items_job(spark: SparkSession, base: str) -> DataFrame:
@@ -149,6 +150,11 @@ def frequent_itemsets_by_batch_job(spark: SparkSession, base: str) -> DataFrame:
     return frequent_itemsets(baskets, t, group_cols=["batch_no"])
 
 
+def cumulative_frequent_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
+    """After each weekly batch, the frequent itemsets of all baskets so far."""
+    return cumulative_itemsets(basket_table(spark, base), fraction=BASKET_FRACTION, floor=SUPPORT_FLOOR)
+
+
 def per_store_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     """Each store mined on its own with ``max(5, ceil(0.02 * N_store))``."""
     baskets = basket_table(spark, base)
@@ -358,15 +364,15 @@ def late_baskets_per_batch_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_item_supports_job(spark: SparkSession, base: str) -> DataFrame:
-    """Items of at least 1% of baskets, from Misra-Gries summaries of
-    1,000 counters per task (estimates within 0.1% of the basket count)."""
+    """Items of at least 1% of baskets, counted in one pass to within 0.1% of
+    the number of baskets."""
     from rulegrove.operators.sketches import heavy_items
 
-    return heavy_items(basket_table(spark, base), min_fraction=0.01, epsilon=0.001)
+    return heavy_items(basket_rows(spark, base), min_fraction=0.01, epsilon=0.001)
 
 
 def approx_distinct_items_per_store_job(spark: SparkSession, base: str) -> DataFrame:
-    baskets = basket_table(spark, base)
+    baskets = basket_rows(spark, base)
     return (baskets.select("store_code", F.explode("items").alias("item"))
             .groupBy("store_code")
             .agg(F.approx_count_distinct("item", rsd=0.01).cast("bigint").alias("distinct_items")))
@@ -374,7 +380,7 @@ def approx_distinct_items_per_store_job(spark: SparkSession, base: str) -> DataF
 
 def approx_basket_size_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    sized = basket_table(spark, base).select("batch_no", F.size("items").alias("size"))
+    sized = basket_rows(spark, base).select("batch_no", F.size("items").alias("size"))
     per_batch = sized.groupBy("batch_no").agg(
         F.percentile_approx("size", qs, 10000).alias("_est"))
     return per_batch.select(

@@ -32,13 +32,17 @@ def spec(spark: SparkSession, base: str, name: str) -> ColumnSpec:
     return load_spec(table(spark, base, "column_specs"), name, SURVEY_FIELDS)
 
 
-def basket_table(spark: SparkSession, base: str) -> DataFrame:
+def basket_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per basket id with at least one item:
-    ``basket_id, store_code, batch_no, items``; written once to the work
-    folder because every mining job reads it several times."""
+    ``basket_id, store_code, batch_no, items``."""
     raw = table(spark, base, "basket_lines").select("basket_id", "store_code", "batch_no", "line")
     parsed = parse_basket_lines(distinct_baskets(raw), keep=["basket_id", "store_code", "batch_no"])
-    return materialize(parsed.drop("n_tokens"), "baskets")
+    return parsed.drop("n_tokens")
+
+
+def basket_table(spark: SparkSession, base: str) -> DataFrame:
+    """The basket rows, written once for jobs that read them several times."""
+    return materialize(basket_rows(spark, base), "baskets")
 
 
 def basket_threshold(baskets: DataFrame, fraction: str = BASKET_FRACTION) -> tuple[int, int]:

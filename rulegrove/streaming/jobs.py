@@ -23,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rulegrove.functions.spec import ColumnSpec
 from rulegrove.operators.incremental import SnapshotStore, replay_batches
+from rulegrove.operators.prepare import to_baskets
 from rulegrove.operators.rules import association_rules
 from rulegrove.session import materialize
 from rulegrove.sources.baskets import parse_basket_lines
+from rulegrove.sources.sinks import rules_text_frame
 
 
 class EpochOutputs:
@@ -34,9 +36,9 @@ class EpochOutputs:
     def __init__(self, spark: SparkSession, path: str):
         self.store = SnapshotStore(spark, path, columns=None)
 
-    def write(self, epoch_id: int, df: DataFrame) -> None:
+    def write(self, epoch_id: int, df: DataFrame, text: DataFrame | None = None) -> None:
         if not self.store.has(epoch_id):
-            self.store.write(epoch_id, df)
+            self.store.write(epoch_id, df, text=text)
 
     def read(self, id_col: str = "epoch") -> DataFrame:
         return self.store.history(id_col)
@@ -54,7 +56,8 @@ def start_itemset_state_stream(
         to_baskets: Callable[[DataFrame], DataFrame],
         fraction: str, floor: int = 5, initial: DataFrame | None = None,
         batch_col: str = "batch_no", per_epoch: bool = False,
-        rules_min_confidence: float | None = None,
+        rules_min_confidence: float | None = None, merged_factor: int = 1,
+        rejected: Callable[[DataFrame], DataFrame] | None = None,
         available_now: bool = True) -> StreamingQuery:
     """Maintain an itemset state from ``stream``.
 
@@ -65,13 +68,18 @@ def start_itemset_state_stream(
     one micro-batch: later rows of a finished batch raise an error, since its
     snapshot cannot take them.  Snapshots go to ``state_path/snapshots``; with
     ``rules_min_confidence`` the rules of each new state go to
-    ``state_path/rules``.
+    ``state_path/rules``, as a table and as text lines.  What ``rejected`` picks
+    from a micro-batch goes to ``state_path/quarantine``.  Merged supports must
+    reach ``merged_factor`` times the batch's own minimum support.
     """
     spark = stream.sparkSession
     store = SnapshotStore(spark, f"{state_path}/snapshots")
     rules_out = EpochOutputs(spark, f"{state_path}/rules")
+    quarantine = EpochOutputs(spark, f"{state_path}/quarantine")
 
     def process(micro: DataFrame, epoch_id: int) -> None:
+        if rejected is not None:
+            quarantine.write(epoch_id, rejected(micro))
         baskets = to_baskets(micro)
         if per_epoch:
             baskets = baskets.withColumn(batch_col, F.lit(epoch_id + 1).cast("int"))
@@ -81,15 +89,36 @@ def start_itemset_state_stream(
             batch_ids = sorted(int(r[0]) for r in micro.select(batch_col).distinct().collect())
         store.refuse_late_rows(batch_ids, str(epoch_id))
         replay_batches(store, materialize(baskets, "micro-batch"), batch_ids, fraction=fraction,
-                       floor=floor, initial=initial, batch_col=batch_col, source=str(epoch_id))
+                       floor=floor, initial=initial, batch_col=batch_col, merged_factor=merged_factor,
+                       source=str(epoch_id))
         if rules_min_confidence is not None:
             for b in batch_ids:
-                rules_out.write(b, association_rules(store.read(b), rules_min_confidence))
+                rules = materialize(association_rules(store.read(b), rules_min_confidence), "batch-rules")
+                rules_out.write(b, rules, rules_text_frame(rules))
 
     writer = stream.writeStream.foreachBatch(process)
     return _start(writer, f"{state_path}/_checkpoint", available_now)
 
 
+def start_record_rules_stream(stream: DataFrame, state_path: str, *, spec: ColumnSpec, fraction: str,
+                              min_confidence: float, merged_factor: int = 1,
+                              initial: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+    """Take deliveries of export lines through preparation, mining, merge and rules.
+
+    Each delivery is one batch.  Lines that ``spec`` rejects go to quarantine
+    with their reason; outputs are those of :func:`start_itemset_state_stream`.
+    """
+    from rulegrove.plans.records import prepared_record_lines, rejected_lines
+
+    def baskets(micro: DataFrame) -> DataFrame:
+        return to_baskets(prepared_record_lines(micro, spec), keep=["batch_no"]).select("batch_no", "items")
+
+    return start_itemset_state_stream(
+        stream, state_path, to_baskets=baskets, fraction=fraction, initial=initial, merged_factor=merged_factor,
+        rejected=lambda micro: rejected_lines(micro, spec), rules_min_confidence=min_confidence,
+        available_now=available_now)
+
+
 def basket_lines_to_baskets(micro: DataFrame, batch_col: str = "batch_no",
                             id_col: str = "basket_id") -> DataFrame:
     """One basket per id within the micro-batch, with its batch number."""
