@@ -50,11 +50,16 @@ class WordCache(dict):
 
     BPE encodes every split on its own, so frequent ones are encoded once.
     The cache starts anew at ``limit`` entries, which bounds a task's memory.
+    ``added`` holds tokens with an id of their own, such as end marks.  They
+    are taken out of a text before it is split.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], limit: int = 500_000) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], added: dict[str, int], limit: int = 500_000) -> None:
         super().__init__()
         self.encode_word, self.limit = encode, limit
+        self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
         self.find = regex.compile(SPLIT).findall
 
     def __missing__(self, word: str) -> bytes:
@@ -67,7 +72,16 @@ class WordCache(dict):
 
     def encode(self, text: str) -> bytes:
         find = self.find if _OTHER_CHARACTER.search(text) else _LATIN_SPLIT.findall
-        return b"".join(map(self.__getitem__, find(text)))
+        return b"".join(self.added[part] if i % 2 else b"".join(map(self.__getitem__, find(part)))
+                        for i, part in enumerate(self.at_added(text)))
+
+
+def added_tokens(vocabulary: bytes) -> dict[str, int]:
+    """The tokens that a tokenizers JSON file finds in a text before all others."""
+    tokens = json.loads(vocabulary).get("added_tokens") or []
+    if any(t.get(rule) for t in tokens for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("the file has added tokens that depend on the text around them")
+    return {t["content"]: t["id"] for t in tokens}
 
 
 def word_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
@@ -95,7 +109,7 @@ def word_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
 @lru_cache(1)
 def _word_cache(vocabulary: bytes) -> WordCache:
     """One cache for each Python worker, kept between its tasks."""
-    return WordCache(word_encoder(vocabulary))
+    return WordCache(word_encoder(vocabulary), added_tokens(vocabulary))
 
 
 def token_pieces(docs: DataFrame, vocabulary, id_col: str = "doc_id", text_col: str = "text",

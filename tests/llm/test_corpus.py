@@ -112,6 +112,17 @@ def test_packing_is_gapless_and_near_the_bound(spark, docs):
     assert max(ends.values()) <= 1024
 
 
+def test_end_marks_in_a_text_have_their_own_id(spark):
+    # Made-up texts that hold the tokenizer's end mark, whole, doubled and cut short.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "é梦 \n<|endoftext|>  it's", "<|endoftext| >"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(packing.pack_documents(rows, with_ids=True))
+    for i, text in enumerate(texts):
+        expected = tokenizer.encode(text).ids + [packing.END_ID]
+        assert bytes(found[i].ids) == b"".join(x.to_bytes(4, "little") for x in expected)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_plans_place_every_piece_once(seed):
     rng = random.Random(seed)
