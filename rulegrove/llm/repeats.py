@@ -17,7 +17,9 @@ work is dealt out by content:
    their occurrences.
 
 All windows of a repeat share the minimizer that dealt them out, so no match
-across tasks is lost.
+across tasks is lost.  A phrase that very many texts hold beside other words
+would bring all its runs to one task.  Such runs are taken apart, and a hash of
+all 50 bytes deals out each window, so equal windows still meet.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ LONGEST_RUN = WINDOW + RUN_WINDOWS - 1
 BLOCK_BYTES = 4 << 20
 # Text bytes whose runs meet in one task.
 BUCKET_BYTES = 24 << 20
+# Different runs of one minimizer that are sorted together, at most.
+MOST_RUNS = 10_000
+# Stands for all runs of a minimizer that has too many in one block to list them.
+CROWDED = np.uint64(1)
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9))
 
@@ -158,16 +164,25 @@ class _Block:
         self.bytes = pa.decompress(data, int(self.ends[-1]), "zstd", asbytes=True)
         self.data = np.frombuffer(self.bytes, np.uint8)
 
-    def deal(self, buckets: int) -> Iterator[tuple[int, slice]]:
-        """Sort the runs; yield each bucket with its slice of the distinct runs."""
+    def deal(self, buckets: int, listed: int) -> Iterator[tuple[int, slice]]:
+        """Sort the runs; yield each bucket with its slice of the distinct runs.
+
+        A minimizer with more than ``listed`` distinct runs counts as one.
+        """
         start, count, key, content, doc = window_runs(self.data, self.ends)
         # 48 bits decide where runs meet and 48 more whether those that meet are equal.
         key, content = key & ~np.uint64(0xFFFF), content & ~np.uint64(0xFFFF)
         order = np.lexsort((content, key))
         self.start, self.count, self.key, self.content, self.doc = (
             x[order] for x in (start, count, key, content, doc))
-        new = np.ones(len(order), bool)
-        new[1:] = (self.key[1:] != self.key[:-1]) | (self.content[1:] != self.content[:-1])
+        new_key = np.ones(len(order), bool)
+        new_key[1:] = self.key[1:] != self.key[:-1]
+        new = new_key.copy()
+        new[1:] |= self.content[1:] != self.content[:-1]
+        nth_key = np.cumsum(new_key) - 1
+        crowded = (np.bincount(nth_key, new) > listed)[nth_key]
+        self.content[crowded] = CROWDED
+        new = np.where(crowded, new_key, new)
         self.first = np.flatnonzero(new)  # the smallest document of each distinct run
         self.group = np.cumsum(new) - 1
         where = (self.key[self.first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -175,6 +190,22 @@ class _Block:
         for a, b in zip(edges[:-1], edges[1:]):
             yield int(where[a]), slice(int(a), int(b))
 
+    def windows(self, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The windows of some runs: (key, start, document, bytes, whether a smaller document here has it)."""
+        count = self.count[runs]
+        start = np.repeat(self.start[runs] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        doc = self.ids[np.repeat(self.doc[runs], count)]
+        words = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
+        key = np.zeros(len(start), np.uint64)
+        for step in (0, 8, 16, 24, 32, 40, WINDOW - 8):
+            key = _mix(key * _B + words[start + step] * _A)
+        order = np.lexsort((doc, key))
+        key, start, doc = key[order], start[order], doc[order]
+        text = np.lib.stride_tricks.sliding_window_view(self.data, WINDOW)[start]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]).any(1)
+        return key, start, doc, text, doc > doc[new][np.cumsum(new) - 1]
+
 
 def _planes(x: np.ndarray) -> bytes:
     """Integers byte by byte, lowest first, which compresses what they share."""
@@ -186,13 +217,13 @@ def _unplanes(x: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(8, n).T).view(kind)[:, 0]
 
 
-def _announce(blocks: DataFrame, buckets: int) -> DataFrame:
+def _announce(blocks: DataFrame, buckets: int, listed: int) -> DataFrame:
     """Each block's distinct runs, for the bucket of their minimizers."""
     def run(batches):
         for row in (r for b in batches for r in b.to_pylist()):
             block = _Block(row["ids"], row["ends"], row["data"])
             rows = []
-            for bucket, part in block.deal(buckets):
+            for bucket, part in block.deal(buckets, listed):
                 at = block.first[part]
                 rows.append({"bucket": bucket, "block": row["block"], "n": len(at), "key": _planes(np.diff(block.key[at], prepend=np.uint64(0))),
                              "content": _planes(block.content[at]), "doc": _planes(block.ids[block.doc[at]])})
@@ -205,8 +236,12 @@ def _announce(blocks: DataFrame, buckets: int) -> DataFrame:
         run, "bucket long, block long, n long, key binary, content binary, doc binary")
 
 
-def _compare_contents(met: pa.Table) -> pa.Table:
-    """Tell each block which of its runs are covered (1) or may match in part (2)."""
+def _compare_contents(met: pa.Table, most_runs: int) -> pa.Table:
+    """Tell each block which of its runs are covered (1) or may match in part.
+
+    Those are compared as runs (2), or window by window (3) where more than
+    ``most_runs`` would meet.
+    """
     n = met["n"].to_numpy()
     key, content, doc = (
         np.concatenate([_unplanes(x, m, kind) for x, m in zip(met[c].to_pylist(), n)])
@@ -224,10 +259,12 @@ def _compare_contents(met: pa.Table) -> pa.Table:
     owner = d[runs]
     keys = np.flatnonzero(new_key[runs])  # first distinct run of each minimizer
     several = np.minimum.reduceat(owner, keys) != np.maximum.reduceat(owner, keys)
-    several = np.repeat(several, np.diff(np.append(keys, len(runs))))
+    many = np.diff(np.append(keys, len(runs)))
+    crowded = (many > most_runs) | np.logical_or.reduceat(c[runs] == CROWDED, keys)
+    unsure = np.repeat(np.where(crowded, 3, np.where(several, 2, 0)), many)
     run_of = np.cumsum(new_run) - 1
     flags = np.empty(len(k), np.uint8)
-    flags[order] = np.where(owner[run_of] < d, 1, np.where(several[run_of], 2, 0))
+    flags[order] = np.where((owner[run_of] < d) & (c != CROWDED), 1, unsure[run_of])
     return pa.table({"block": met["block"], "bucket": met["bucket"],
                      "flags": pa.array([flags[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
 
@@ -327,21 +364,33 @@ def _match_parts(met: pa.Table) -> pa.Table:
                      "spans": pa.array([np.concatenate(x).tobytes() for x in spans.values()], pa.binary())})
 
 
-def _select_runs(buckets: int):
+def _select_runs(buckets: int, listed: int):
     """From a block and its flags: covered spans, and the runs to compare in part."""
     def select(blocks: pa.Table, flags: pa.Table) -> pa.Table:
         rows = []
         told = dict(zip(flags["bucket"].to_pylist(), flags["flags"].to_pylist()))
         for row in blocks.to_pylist():
             block = _Block(row["ids"], row["ends"], row["data"])
-            parts = list(block.deal(buckets))
+            parts = list(block.deal(buckets, listed))
             if not parts:
                 continue
             flag = np.frombuffer(b"".join(told[bucket] for bucket, _ in parts), np.uint8)
             owner = block.ids[block.doc[block.first]][block.group]
-            mine = block.ids[block.doc] == owner
+            mine = (block.ids[block.doc] == owner) | (block.content == CROWDED)
             covered = (flag[block.group] == 1) | ~mine
             spans = np.stack([block.start[covered], block.start[covered] + block.count[covered] + WINDOW - 1], 1)
+            crowded = np.flatnonzero((flag[block.group] == 3) & mine)
+            for a in range(0, len(crowded), MOST_RUNS):
+                key, start, doc, text, again = block.windows(crowded[a:a + MOST_RUNS])
+                spans = np.concatenate([spans, np.stack([start[again], start[again] + WINDOW], 1)])
+                key, start, doc, text = key[~again], start[~again], doc[~again], text[~again]
+                # Sorted keys put the windows of each bucket side by side.
+                where = (key >> np.uint64(32)) * np.uint64(4 * buckets) >> np.uint64(32)
+                edges = np.flatnonzero(np.diff(where, prepend=-1, append=-1) != 0)
+                for b, c in zip(edges[:-1], edges[1:]):
+                    place = np.stack([doc[b:c], start[b:c], np.ones(c - b, np.int64)], 1)
+                    rows.append({"block": row["block"], "bucket": buckets + int(where[b]), "key": key[b:c].tobytes(),
+                                 "place": place.tobytes(), "size": text[b:c].size, "data": _squeeze(text[b:c].tobytes())})
             spans = spans[np.argsort(spans[:, 0])]
             if len(spans):  # neighbours overlap: keep whole stretches
                 new = np.ones(len(spans), bool)
@@ -368,17 +417,28 @@ def _select_runs(buckets: int):
     return select
 
 
-def repeated_spans(blocks: DataFrame) -> DataFrame:
-    """(block, spans): byte ranges, as pairs of longs, that smaller documents hold too."""
-    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+def matching_runs(blocks: DataFrame, most_runs: int = MOST_RUNS) -> DataFrame:
+    """Covered ``spans`` of each block, and by ``bucket`` the runs that may match in part."""
+    total, n_blocks = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0)), F.count("*")).first()
     buckets = total // BUCKET_BYTES + 1
-    flags = _announce(blocks, buckets).groupBy("bucket").applyInArrow(
-        _compare_contents, "block long, bucket long, flags binary")
-    chosen = materialize(
+    # What all blocks together list of one minimizer stays bounded too.
+    listed = max(1, 200 * most_runs // max(1, n_blocks))
+
+    def compare(met: pa.Table) -> pa.Table:
+        return _compare_contents(met, most_runs)
+
+    flags = _announce(blocks, buckets, listed).groupBy("bucket").applyInArrow(
+        compare, "block long, bucket long, flags binary")
+    return materialize(
         blocks.select("block", "ids", "ends", "data").groupBy("block").cogroup(flags.groupBy("block")).applyInArrow(
-            _select_runs(buckets),
+            _select_runs(buckets, listed),
             "block long, spans binary, bucket long, key binary, place binary, size long, data binary"),
         "run-matches")
+
+
+def repeated_spans(blocks: DataFrame, most_runs: int = MOST_RUNS) -> DataFrame:
+    """(block, spans): byte ranges, as pairs of longs, that smaller documents hold too."""
+    chosen = matching_runs(blocks, most_runs)
     parts = chosen.where("bucket is not null").groupBy("bucket").applyInArrow(_match_parts, "block long, spans binary")
     return chosen.where("spans is not null").select("block", "spans").union(parts)
 

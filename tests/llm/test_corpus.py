@@ -88,6 +88,37 @@ def test_repeats_match_a_search_through_all_windows(docs):
     assert cut[0].text is None and cut[5].text == "" and cut[4].text == TEXTS[4]
 
 
+def test_a_phrase_beside_other_words_never_fills_one_task(spark):
+    # Made-up texts with one phrase of 40 bytes; every third also shares some of the words beside it.
+    phrase = "All rights reserved by the first writers."[:40]
+    texts = [hashlib.sha256(b"%d" % i).hexdigest() + (f"{i % 7:012}" if i % 3 == 0 else "") + phrase
+             + hashlib.sha256(b"-%d" % i).hexdigest() for i in range(900)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).localCheckpoint()
+    blocks = repeats.text_blocks(rows).localCheckpoint()
+    expected, seen = {}, set()
+    for i, text in enumerate(texts):
+        windows = [text[p:p + 50] for p in range(len(text) - 49)]
+        gone = {q for p, w in enumerate(windows) if w in seen for q in range(p, p + 50)}
+        seen.update(windows)
+        expected[i] = len(gone)
+    assert any(expected.values())
+    for most_runs in (3, 50):  # too many runs in each block, or only in all blocks together
+        meeting = {}
+        for r in repeats.matching_runs(blocks, most_runs).where("bucket is not null").collect():
+            for k in range(0, len(r.key), 8):
+                meeting[r.key[k:k + 8]] = meeting.get(r.key[k:k + 8], 0) + 1
+        assert max(meeting.values()) <= max(most_runs, 3)
+        found = {}
+        data = {r.block: r for r in blocks.collect()}
+        for r in repeats.repeated_spans(blocks, most_runs).collect():
+            spans = memoryview(bytes(r.spans)).cast("q").tolist()
+            found.setdefault(r.block, set()).update(q for a, b in zip(spans[::2], spans[1::2]) for q in range(a, b))
+        for block, r in data.items():
+            ids, ends = (memoryview(bytes(x)).cast("q").tolist() for x in (r.ids, r.ends))
+            for doc, a, b in zip(ids, [0, *ends], ends):
+                assert sum(q in found.get(block, ()) for q in range(a, b)) == expected[doc]
+
+
 def test_maximal_repeats_list_all_occurrences():
     text = "banana"
     order = sorted(range(6), key=lambda i: text[i:])
