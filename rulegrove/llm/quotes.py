@@ -2,7 +2,8 @@
 
 Messages quote earlier ones with ``>`` marks, nested once per reply.  Each run
 of lines with one nesting level is a passage.  Its normalised text is hashed
-and joined to the message that first wrote the same passage as its own.  The
+and joined to the message that first wrote the same passage as its own.  A
+quote of only a part of a message is found by its paragraphs and lines.  The
 innermost link makes the reply tree, and the quotes can go: what they said
 stands in the messages they came from.
 """
@@ -49,6 +50,36 @@ def with_passages(messages: DataFrame, text_col: str) -> DataFrame:
     ).drop(text_col, "_lines", "_starts")
 
 
+def _plain(text: Column) -> Column:
+    return F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
+
+
+def _pieces(text: Column, border: str) -> Column:
+    """Hashes of the paragraphs or lines of a passage."""
+    return F.array_distinct(F.transform(
+        F.filter(F.transform(F.split(text, border), _plain), lambda x: x != ""), lambda x: F.xxhash64(x)))
+
+
+def _partial_links(parts: DataFrame, linked: DataFrame) -> DataFrame:
+    """Quotes that repeat no whole passage, linked by their paragraphs, else by their lines.
+
+    Each piece belongs to the message that wrote it first.  The latest of these
+    is the answered one, as it alone can hold all pieces.
+    """
+    left = materialize(parts.where("level > 0").join(linked, ["conv", "turn", "level", "hash"], "left_anti"),
+                       "partial-quotes")
+    if left.isEmpty():
+        return linked
+    pieces = F.explode(F.array_distinct(F.concat("paragraphs", "lines"))).alias("piece")
+    written = parts.where("level = 0").join(left.select("conv").distinct(), "conv", "left_semi") \
+        .select("conv", "turn", pieces).groupBy("conv", "piece").agg(F.min("turn").alias("origin"))
+    quoted = left.select("conv", "turn", "level", "hash", "paragraphs", pieces) \
+        .withColumn("paragraph", F.array_contains("paragraphs", F.col("piece")))
+    found = quoted.join(written, ["conv", "piece"]).where("origin < turn").groupBy("conv", "turn", "level", "hash") \
+        .agg(F.max(F.struct("paragraph", "origin"))["origin"].alias("origin"))
+    return linked.union(found.select(linked.columns))
+
+
 def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str = "turn",
                 text_col: str = "text") -> DataFrame:
     """Each message without its quotes, and its place in the reply tree.
@@ -58,7 +89,8 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str =
     first message), ``depth``, ``n_quotes``, ``n_linked`` and ``own_text``.
     Sorting by conversation, thread, depth and order puts every reply after
     what it answers.  A passage that several messages wrote belongs to the
-    first.  Quotes of unknown text count but do not link.  NULL texts are
+    first.  Quotes that match no whole passage link by paragraph, then by line.
+    Quotes of unknown text count but do not link.  NULL texts are
     empty; repeated rows stay and share one place.  Messages without a
     conversation or order value are threads of their own.
     """
@@ -70,16 +102,21 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str =
                 .alias("own_text"),
                 F.transform("parts", lambda p: F.struct(
                     p["level"].alias("level"),
-                    F.trim(F.lower(F.regexp_replace(p["text"], r"\s+", " "))).alias("plain"))).alias("parts"))
+                    _plain(p["text"]).alias("plain"),
+                    _pieces(p["text"], r"\n\s*\n").alias("paragraphs"), _pieces(p["text"], "\n").alias("lines"))).alias("parts"))
         .withColumn("parts", F.transform(
             F.filter("parts", lambda p: p["plain"] != ""),
-            lambda p: F.struct(p["level"].alias("level"), F.sha2(p["plain"], 256).alias("hash")))),
+            lambda p: F.struct(p["level"].alias("level"), F.sha2(p["plain"], 256).alias("hash"),
+                               p["paragraphs"].alias("paragraphs"), p["lines"].alias("lines")))),
         "message-passages")
     parts = split.select("conv", "turn", F.explode("parts").alias("p")).select("conv", "turn", "p.*")
     written = materialize(
         parts.where("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("origin")), "written-passages")
-    replies = materialize(
+    linked = materialize(
         parts.where("level > 0").join(written, ["conv", "hash"]).where("origin < turn")
+        .select("conv", "turn", "level", "hash", "origin"), "linked-quotes")
+    replies = materialize(
+        _partial_links(parts, linked)
         .groupBy("conv", "turn").agg(
             F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("reply_to"),
             F.count_distinct("level", "hash").alias("n_linked")), "replies")

@@ -237,6 +237,16 @@ def test_quotes_link_to_the_first_writer(spark):
     assert [found[t].own_text for t in range(5)] == ["Shall we meet?", "Yes,\nat noon.", "Fine.", "What?", ""]
 
 
+def test_partial_quotes_link_by_paragraph_or_line(spark):
+    # A made-up exchange of mails that quote single paragraphs and lines.
+    turns = [("c", 0, "Hello,\nthe hall is free.\n\nShall we\nmeet there?"), ("c", 1, "> Shall we\n> meet there?\nYes.\nBring tea.\nHello,"),
+             ("c", 2, "> Hello,\n> Bring tea.\nFine."), ("c", 3, "> the hall is free.\nSince when?"), ("c", 4, "> no such line\nWhat?")]
+    rows = spark.createDataFrame(turns, "conv_id string, turn int, text string")
+    found = by_id(quotes.link_quotes(rows), "turn")
+    assert [(found[t].reply_to, found[t].thread, found[t].n_linked) for t in range(5)] == [
+        (None, 0, 0), (0, 0, 1), (1, 0, 1), (0, 0, 1), (None, 4, 0)]
+
+
 def test_long_messages_with_many_quotes(spark):
     # Made up: 20,000 lines that change between own and quoted text, and a line of nothing but marks.
     lines = "\n".join("> " * (i % 2) + f"line {i}" for i in range(20_000))
