@@ -6,22 +6,17 @@ A basket is an ``items`` array; repeated items inside one basket count once.
 The level-wise miner works for one table or for many groups at once (one
 weekly batch, store or site per group, each with its own threshold), so a
 table with many groups is mined in one distributed pass rather than one job
-per group.  Each level is a few equi-joins and a partially aggregated
-count:
+per group:
 
 * level 1 counts ``explode(items)`` per group and item;
-* level 2 pairs the frequent items of each basket (a join on the basket id,
-  whose groups are bounded by the basket width, never by the data size);
-* level k extends the basket's frequent (k-1)-itemsets by the candidates of
-  that prefix and keeps those whose new item the basket holds.
-
-Candidates of level k come from joining the frequent (k-1)-itemsets on their
-first k-2 items, and a candidate survives only when every (k-1)-subset is
-frequent.  The candidate tables are bounded by the frequent tables, which
-are bounded by the threshold rather than by the data, so they are broadcast
-when their checked size allows.  Every level's occurrences are written to
-the shared work folder, which cuts the lineage so a lost executor redoes at
-most one level.
+* candidates of level k come from joining the frequent (k-1)-itemsets on their
+  first k-2 items; one survives only when every (k-1)-subset is frequent;
+* all candidates of a level are counted in one pass over the baskets, with a
+  bitmap of baskets for each item (``operators.supports``).
+
+Only itemsets and their counts are written between levels, never baskets or
+occurrences, except that mining by group first writes the baskets without their
+infrequent items and counts the pairs that occur in them.
 """
 
 from __future__ import annotations
@@ -29,11 +24,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rulegrove.operators.supports import count_itemsets, next_candidates
 from rulegrove.session import materialize, shuffle_partitions
 
 ITEMS_TYPE = T.ArrayType(T.StringType())
@@ -83,8 +78,7 @@ def item_counts(baskets: DataFrame, *, group_cols: list[str] | None = None,
     return counts.where(F.col("support") >= min_support) if min_support > 1 else counts
 
 
-def _apply_threshold(counts: DataFrame, thresholds: DataFrame | int,
-                     g: list[str], n_groups: int | None) -> DataFrame:
+def _apply_threshold(counts: DataFrame, thresholds: DataFrame | int, g: list[str]) -> DataFrame:
     if isinstance(thresholds, int):
         return counts.where(F.col("support") >= F.lit(thresholds))
     t = thresholds.select(*g, "min_support")
@@ -122,98 +116,51 @@ class LevelwiseMiner:
         self.baskets = baskets.select(*self.g, F.array_distinct(items_col).alias("items"))
         self.thresholds = thresholds
         self.max_size = max_size
-        self.n_groups = None if isinstance(thresholds, int) else thresholds.count()
-        self.occ1: DataFrame | None = None
 
     def _frequent(self, counts: DataFrame, name: str) -> tuple[DataFrame, int]:
-        freq = materialize(_apply_threshold(counts, self.thresholds, self.g, self.n_groups), name)
+        freq = materialize(_apply_threshold(counts, self.thresholds, self.g), name)
         return freq, freq.count()
 
     def __iter__(self):
         g = self.g
-        counts = item_counts(self.baskets, group_cols=g)
-        f1, n1 = self._frequent(counts, "frequent-1")
-        yield Level(1, -1, f1.select(*g, F.array("item").alias("items"), "support"), n1)
+        f1, n1 = self._frequent(item_counts(self.baskets, group_cols=g), "frequent-1")
+        singles = f1.select(*g, F.array("item").alias("items"), "support")
+        yield Level(1, -1, singles, n1)
         if n1 == 0 or self.max_size == 1:
             return
-        keys = f1.select(*g, "item")
-        with_id = self.baskets.select(*g, F.monotonically_increasing_id().alias("_tid"), "items")
-        occ1 = materialize(
-            with_id.select(*g, "_tid", F.explode("items").alias("item")).join(keys, [*g, "item"], "left_semi"),
-            "occurrences-1")
-        self.occ1 = occ1
-
-        # Level 2: pairs of frequent items inside each basket.
-        left = occ1.select(*g, "_tid", F.col("item").alias("_a"))
-        right = occ1.select("_tid", F.col("item").alias("_b"))
-        pairs = (left.join(right, "_tid").where(F.col("_a") < F.col("_b"))
-                 .select(*g, "_tid", F.array("_a", "_b").alias("items")))
-        counted, prev, n_prev = self._count_level(pairs, 2)
-        yield Level(2, n1 * (n1 - 1) // 2 if not g else -1, prev, n_prev)
-
-        k = 2
-        try:
-            while n_prev > 0 and (self.max_size is None or k < self.max_size):
-                k += 1
-                cand, n_cand = self._candidates(prev, k)
-                if n_cand == 0:
-                    yield Level(k, 0, prev.where(F.lit(False)), 0)
-                    return
-                occ_prev = self._keep_occurrences(counted, prev, n_prev, k - 1)
-                heads = (cand.select(*g, F.slice("items", 1, k - 1).alias("_head"),
-                                F.element_at("items", -1).alias("item"), "items"))
-                extended = (occ_prev.withColumnRenamed("items", "_head")
-                            .join(heads, [*g, "_head"])
-                            .join(occ1.select("_tid", "item"), ["_tid", "item"], "left_semi")
-                            .select(*g, "_tid", "items"))
-                counted, prev, n_prev = self._count_level(extended, k)
-                yield Level(k, n_cand, prev, n_prev)
-        finally:
-            counted.unpersist()
-
-    def _count_level(self, occurrences: DataFrame, k: int):
-        """Count the candidate occurrences of level k and keep the frequent
-        itemsets; the occurrences stay cached until the next level knows
-        whether it has candidates."""
-        g = self.g
-        occurrences = occurrences.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = occurrences.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("support"))
-        freq, n = self._frequent(counts, f"frequent-{k}")
-        return occurrences, freq, n
-
-    def _keep_occurrences(self, occurrences: DataFrame, freq: DataFrame, n: int,
-                          k: int) -> DataFrame:
-        """Write the occurrences of the frequent k-itemsets, which level k+1
-        extends, and release the cached candidate occurrences.  Only done
-        once level k+1 has candidates, so the last level writes nothing."""
-        g = self.g
-        keys = freq.select(*g, "items")
-        kept = materialize(occurrences.join(keys, [*g, "items"], "left_semi"),
-                           f"occurrences-{k}")
-        occurrences.unpersist()
-        return kept
-
-    def _candidates(self, prev: DataFrame, k: int) -> tuple[DataFrame, int]:
-        """Join frequent (k-1)-itemsets sharing their first k-2 items, then
-        drop candidates with an infrequent (k-1)-subset."""
-        g = self.g
-        split = prev.select(*g, F.slice("items", 1, k - 2).alias("_pre"),
-                            F.element_at("items", -1).alias("_x"))
-        other = split.withColumnRenamed("_x", "_y")
-        cand = (split.join(other, [*g, "_pre"]).where(F.col("_x") < F.col("_y"))
-                .select(*g, F.concat("_pre", F.array("_x", "_y")).alias("items")))
-        if k >= 3:
-            # Subsets without one of the first k-2 items; the other two
-            # subsets are frequent by construction.
-            drop_one = F.transform(
-                F.sequence(F.lit(1), F.lit(k - 2)),
-                lambda i: F.concat(F.slice("items", 1, i - 1), F.slice("items", i + 1, k)))
-            subsets = cand.select(*g, "items", F.explode(drop_one).alias("_sub"))
-            known = prev.select(*g, F.col("items").alias("_sub"))
-            failing = subsets.join(known, [*g, "_sub"], "left_anti").select(*g, "items")
-            cand = cand.join(failing, [*g, "items"], "left_anti")
-        cand = materialize(cand, f"candidates-{k}")
-        return cand, cand.count()
+        if g:
+            baskets, pairs = occurring_pairs(self.baskets, f1, g)
+            prev, n_prev = self._frequent(pairs, "frequent-2")
+            yield Level(2, -1, prev, n_prev)
+        else:
+            baskets, prev, n_prev = self.baskets, singles, n1
+        k = 2 if g else 1
+        while n_prev > 0 and (self.max_size is None or k < self.max_size):
+            k += 1
+            cand = materialize(next_candidates(prev, g), f"candidates-{k}")
+            n_cand = cand.count()
+            if n_cand == 0:
+                yield Level(k, 0, prev.where(F.lit(False)), 0)
+                return
+            prev, n_prev = self._frequent(count_itemsets(baskets, cand, group_cols=g), f"frequent-{k}")
+            yield Level(k, n_cand, prev, n_prev)
+
+
+def occurring_pairs(baskets: DataFrame, items: DataFrame, group_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The baskets with nothing but the given ``items``, and the support of each pair in them.
+
+    Many items, or many small groups, have far more possible pairs than their
+    baskets hold, so the pairs are counted as they occur.
+    """
+    g = list(group_cols or [])
+    held = (baskets.withColumn("_tid", F.monotonically_increasing_id())
+            .select(*g, "_tid", F.explode("items").alias("item")).join(items.select(*g, "item"), [*g, "item"], "left_semi")
+            .groupBy(*g, "_tid").agg(F.array_sort(F.collect_list("item")).alias("items")).where(F.size("items") > 1))
+    baskets = materialize(held.drop("_tid"), "frequent-parts")
+    pairs = (baskets.select(*g, "items", F.posexplode("items").alias("_i", "_a"))
+             .select(*g, "_a", F.explode(F.slice("items", F.col("_i") + 2, F.size("items"))).alias("_b")))
+    counts = pairs.groupBy(*g, "_a", "_b").agg(F.count(F.lit(1)).alias("support"))
+    return baskets, counts.select(*g, F.array("_a", "_b").alias("items"), "support")
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: DataFrame | int, *,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegrove.operators.candidates import holds_all, with_rarest_item
+from rulegrove.operators.itemsets import item_counts
 from rulegrove.session import materialize
 
 
@@ -118,3 +119,27 @@ def recommend(baskets: DataFrame, rules: DataFrame, *, id_col: str = "basket_id"
     return (held.join(keyed, "_key").where(holds_all("items", "antecedent"))
             .select(id_col, "confidence", F.explode(F.array_except("consequent", "items")).alias("item"))
             .groupBy(id_col, "item").agg(F.max("confidence").alias("score")))
+
+
+def recommendation_hits(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """``item, baskets, hits, wrong``: how well rules suggest the items of baskets.
+
+    Each item of a basket is hidden in turn.  A rule suggests an item of its
+    consequent if the basket's other items hold its whole antecedent.  ``hits``
+    are the baskets with the item to which it is suggested, ``wrong`` those
+    without it.  An item counts once per basket.
+    """
+    keyed = materialize(with_rarest_item(rules.select("antecedent", "consequent").distinct(), baskets, "antecedent"), "keyed-rules")
+    numbered = materialize(baskets.select(F.monotonically_increasing_id().alias("_basket"), F.array_distinct("items").alias("items")),
+                           "numbered-baskets")
+    # An item of the consequent is never in the antecedent, so hiding it leaves the antecedent whole.
+    suggested = (numbered.select("_basket", "items", F.explode("items").alias("_key")).join(keyed, "_key")
+                 .where(holds_all("items", "antecedent"))
+                 .select("_basket", F.explode(F.transform("consequent", lambda x: F.struct(
+                     x.alias("item"), F.array_contains("items", x).alias("held")))).alias("_s"))
+                 .select("_basket", "_s.item", "_s.held").distinct())
+    counts = suggested.groupBy("item").agg(F.count_if("held").alias("hits"), F.count_if(~F.col("held")).alias("wrong"))
+    zero = F.lit(0).cast("long")
+    return (item_counts(numbered).join(counts, "item", "full_outer")
+            .select("item", F.coalesce("support", zero).alias("baskets"), F.coalesce("hits", zero).alias("hits"),
+                    F.coalesce("wrong", zero).alias("wrong")))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from rulegrove.operators import candidates as cand
 from rulegrove.operators import summaries
+from rulegrove.operators.absence import absence_rules
 from rulegrove.operators.cumulative import cumulative_itemsets
 from rulegrove.operators.itemsets import (LevelwiseMiner, frequent_itemsets, item_counts,
                                           relative_thresholds)
-from rulegrove.operators.rules import (association_rules, enumerate_rules, recommend,
+from rulegrove.operators.rules import (association_rules, enumerate_rules, recommend, recommendation_hits,
                                        rule_confidence, top_rules_per_consequent)
+from rulegrove.operators.top import top_itemsets
 from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_rows, basket_table,
                                     basket_threshold, table)
 from rulegrove.session import materialize, new_output_dir
@@ -390,6 +392,28 @@ def approx_basket_size_quantiles_job(spark: SparkSession, base: str) -> DataFram
                              F.col("_z.e").cast("int").alias("size_estimate"))
 
 
+def top_frequent_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most frequent groups of two or more items, ties included."""
+    return top_itemsets(basket_table(spark, base), 100, SUPPORT_FLOOR)
+
+
+def rules_with_absent_items_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rules that hold better among the baskets that lack one more item."""
+    baskets = basket_table(spark, base)
+    _, s = basket_threshold(baskets)
+    found = materialize(frequent_itemsets(baskets, s), "basket-itemsets")
+    return absence_rules(baskets, found, s, BASKET_MIN_CONFIDENCE)
+
+
+def recommendation_hits_job(spark: SparkSession, base: str) -> DataFrame:
+    """How often the rules of weeks 1 to 9 suggest an item that a later basket holds, or lacks."""
+    baskets = basket_table(spark, base)
+    earlier = baskets.where("batch_no <= 9")
+    _, s = basket_threshold(earlier)
+    rules = association_rules(materialize(frequent_itemsets(earlier, s), "earlier-itemsets"), BASKET_MIN_CONFIDENCE)
+    return recommendation_hits(baskets.where("batch_no between 10 and 12"), rules)
+
+
 def sampled_frequent_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
     from rulegrove.operators.sketches import sampled_itemsets
 

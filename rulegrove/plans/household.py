@@ -14,11 +14,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulegrove.functions.expressions import canonical_items
 from rulegrove.functions.spec import ALPHANUMERIC, INTEGER
 from rulegrove.operators import prepare as prep
+from rulegrove.operators.basis import rule_basis
 from rulegrove.operators.itemsets import (frequent_itemsets, min_support_count,
                                           relative_thresholds)
 from rulegrove.operators.rules import association_rules
+from rulegrove.operators.significance import significant_rules
 from rulegrove.plans.tables import SUPPORT_FLOOR, SURVEY_FIELDS, spec, table
 from rulegrove.session import materialize, new_output_dir
 
@@ -183,6 +186,23 @@ def household_rules_all_rows_job(spark: SparkSession, base: str) -> DataFrame:
     return association_rules(found, HOUSEHOLD_MIN_CONFIDENCE)
 
 
+def household_rule_basis_job(spark: SparkSession, base: str) -> DataFrame:
+    """A basis of the rules between the values that either of two specs gives a record."""
+    first, second = (spec(spark, base, name) for name in ("household_v1", "household_v2"))
+    values = F.concat(prep.prepared_values(first), prep.prepared_values(second))
+    both = records(spark, base).select(values.alias("row_values")).where(F.forall("row_values", lambda v: v.isNotNull()))
+    baskets = materialize(both.select(canonical_items("row_values").alias("items")).distinct(), "two-spec-baskets")
+    least = min_support_count(baskets.count(), "0.05", SUPPORT_FLOOR)
+    found = frequent_itemsets(baskets, least, method="fpgrowth")
+    return rule_basis(found, HOUSEHOLD_MIN_CONFIDENCE)
+
+
+def significant_household_rules_job(spark: SparkSession, base: str) -> DataFrame:
+    """The rules between household attributes that chance cannot explain."""
+    baskets = household_baskets(spark, base, dedupe=False)
+    return significant_rules(_household_itemsets(baskets), baskets.count(), HOUSEHOLD_MIN_CONFIDENCE)
+
+
 def income_band_rules_job(spark: SparkSession, base: str) -> DataFrame:
     """Attribute combinations implying exactly one income band."""
     found = _household_itemsets(household_baskets(spark, base))

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from rulegrove.operators import prepare as prep
 from rulegrove.operators import summaries
 from rulegrove.operators.candidates import count_support
+from rulegrove.operators.exact_state import STATE_COLUMNS, keep_exact
 from rulegrove.operators.incremental import (SnapshotStore, carry_state, merge_itemsets, replay_batches,
                                              sum_itemsets, union_itemsets)
 from rulegrove.operators.itemsets import frequent_itemsets, relative_thresholds
 from rulegrove.operators.rules import association_rules
 from rulegrove.plans.baskets import BASKET_MIN_CONFIDENCE, all_frequent_itemsets
-from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_table,
+from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_rows, basket_table,
                                     basket_threshold, spec, stored_itemsets, table)
 from rulegrove.session import materialize, new_output_dir
 from rulegrove.sources.itemsets import (STORED_ITEMSETS_SQL, parse_itemset_lines,
@@ -279,6 +280,20 @@ def merge_order_sensitivity_job(spark: SparkSession, base: str) -> DataFrame:
             .where(~F.col("ascending_support").eqNullSafe(F.col("descending_support"))))
 
 
+def exact_state_with_border_job(spark: SparkSession, base: str) -> DataFrame:
+    """After each week, all frequent itemsets so far and those just below the threshold."""
+    store = SnapshotStore(spark, new_output_dir(spark, "exact-state"), STATE_COLUMNS)
+    keep_exact(store, basket_rows(spark, base), fraction=BASKET_FRACTION, floor=SUPPORT_FLOOR)
+    return store.history().select("batch_no", "items", "support", "frequent", "promoted")
+
+
+def sliding_window_itemsets_job(spark: SparkSession, base: str) -> DataFrame:
+    """After each week, the frequent itemsets of the last four weeks."""
+    store = SnapshotStore(spark, new_output_dir(spark, "window-state"), STATE_COLUMNS)
+    keep_exact(store, basket_rows(spark, base), fraction=BASKET_FRACTION, floor=SUPPORT_FLOOR, window=4)
+    return store.history().where("frequent").select("batch_no", "items", "support")
+
+
 # --------------------------------------------------------------- household state
 
 def household_batch_baskets(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
