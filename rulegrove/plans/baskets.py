@@ -20,6 +20,7 @@ from rulegrove.operators.itemsets import (LevelwiseMiner, frequent_itemsets, ite
                                           relative_thresholds)
 from rulegrove.operators.rules import (association_rules, enumerate_rules, recommend, recommendation_hits,
                                        rule_confidence, top_rules_per_consequent)
+from rulegrove.operators.similar import rare_pairs
 from rulegrove.operators.top import top_itemsets
 from rulegrove.plans.tables import (BASKET_FRACTION, SUPPORT_FLOOR, basket_rows, basket_table,
                                     basket_threshold, table)
@@ -405,6 +406,13 @@ def rules_with_absent_items_job(spark: SparkSession, base: str) -> DataFrame:
     return absence_rules(baskets, found, s, BASKET_MIN_CONFIDENCE)
 
 
+def rare_item_pairs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Items below the minimum support that share a fifth or more of their baskets."""
+    baskets = basket_table(spark, base)
+    _, s = basket_threshold(baskets)
+    return rare_pairs(baskets, s, 0.2, SUPPORT_FLOOR)
+
+
 def recommendation_hits_job(spark: SparkSession, base: str) -> DataFrame:
     """How often the rules of weeks 1 to 9 suggest an item that a later basket holds, or lacks."""
     baskets = basket_table(spark, base)

@@ -20,6 +20,7 @@ from rulegrove.operators import prepare as prep
 from rulegrove.operators.basis import rule_basis
 from rulegrove.operators.itemsets import (frequent_itemsets, min_support_count,
                                           relative_thresholds)
+from rulegrove.operators.learned_bins import bin_lines, learned_cuts
 from rulegrove.operators.rules import association_rules
 from rulegrove.operators.significance import significant_rules
 from rulegrove.plans.tables import SUPPORT_FLOOR, SURVEY_FIELDS, spec, table
@@ -203,6 +204,16 @@ def significant_household_rules_job(spark: SparkSession, base: str) -> DataFrame
     return significant_rules(_household_itemsets(baskets), baskets.count(), HOUSEHOLD_MIN_CONFIDENCE)
 
 
+def learned_bin_specs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Spec lines whose bins tell the income bands of the survey records apart."""
+    s = spec(spark, base, "household_v1")
+    band, numbers = s.rule("income_band"), [r for r in s.kept if r.kind == INTEGER]
+    values = F.array(*(F.struct(F.lit(r.field).alias("field"), r.integer_value(F.col(r.field)).alias("value")) for r in numbers))
+    rows = records(spark, base).select(F.explode(values).alias("_v"), band.prepared_value(F.col("income_band")).alias("class")) \
+        .select("_v.field", "_v.value", "class").where("value is not null and class is not null")
+    return bin_lines(learned_cuts(rows, list(band.domain)), [r.field for r in numbers])
+
+
 def income_band_rules_job(spark: SparkSession, base: str) -> DataFrame:
     """Attribute combinations implying exactly one income band."""
     found = _household_itemsets(household_baskets(spark, base))
