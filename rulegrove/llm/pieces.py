@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain
 
 import ahocorasick
@@ -43,28 +44,46 @@ class PieceEncoder:
         self.score = {piece: library.get_score(i) for piece, i in self.ids.items()}
         if any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("the model has pieces that cross words")
+        self.names = {i: piece for piece, i in self.ids.items()}
+        self.lengths = [len(self.names.get(i, "")) for i in range(library.get_piece_size())]
+        self.digits = [str(i) for i in range(library.get_piece_size())]
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, self.ids[piece])
         self.automaton.make_automaton()
         self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+").findall
         self.known: dict[str, tuple[tuple[int, ...], str]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.pairs: dict[int, bool] = {}
         self.halves: dict[str, tuple[str, str] | None] = {}
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored neighbours, leftmost first."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.score.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts: list[str | None] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(left: int, right: int) -> None:
+            if left >= 0 and right < len(parts):
+                joined = parts[left] + parts[right]
+                if joined in self.score:
+                    heappush(waiting, (-self.score[joined], left, joined))
+
+        for i in range(len(parts) - 1):
+            offer(i, i + 1)
+        while waiting:
+            _, at, joined = heappop(waiting)
+            right = after[at]
+            if parts[at] is None or right == len(parts) or parts[at] + parts[right] != joined:
+                continue  # one of the two has been merged since
+            parts[at], parts[right] = joined, None
+            after[at] = after[right]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            offer(before[at], at)
+            offer(at, after[at])
+        return [part for part in parts if part is not None]
 
     def half(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge makes ``piece``; None for one character."""
@@ -77,18 +96,16 @@ class PieceEncoder:
             self.halves[piece] = tuple(parts) if len(parts) == 2 else None
         return self.halves[piece]
 
-    def may_follow(self, left: str, right: str) -> bool:
-        """Whether BPE leaves ``left`` and ``right`` as they are, side by side.
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether BPE leaves the pieces with these ids as they are, side by side.
 
         Undo their merges from the last one back.  At each moment the parts at
         the border must not have been a better merge than the one undone.
         """
-        key = left, right
-        if key not in self.pairs:
-            if len(self.pairs) >= CACHE_LIMIT:
-                self.pairs.clear()
-            self.pairs[key] = self._may_follow(left, right)
-        return self.pairs[key]
+        if len(self.pairs) >= CACHE_LIMIT:
+            self.pairs.clear()
+        follows = self.pairs[left << 32 | right] = self._may_follow(self.names[left], self.names[right])
+        return follows
 
     def _may_follow(self, left: str, right: str) -> bool:
         undone, on_left = float("-inf"), False
@@ -106,43 +123,63 @@ class PieceEncoder:
             else:
                 undone, on_left, right = self.score[right], False, b[0]
 
-    def last_pieces(self, word: str) -> list[str]:
-        """For each non-empty prefix of ``word``, the last piece of its encoding."""
-        last: list[str] = [""] * (len(word) + 1)
+    def last_pieces(self, word: str) -> list[int]:
+        """For each prefix of ``word``, the empty one included, the id of the last piece of its encoding.
+
+        It is -1 where the prefix ends with a character without a piece, which
+        nothing merges with.
+        """
+        last, pairs, lengths = [-1] * (len(word) + 1), self.pairs, self.lengths
         for end, piece in self.automaton.iter(word):
-            if not last[end + 1]:
-                start = end + 1 - len(piece)
-                before = last[start] or word[start - 1:start]  # a character without a piece
-                if start == 0 or self.may_follow(before, piece):
-                    last[end + 1] = piece
-        return [piece or word[i] for i, piece in enumerate(last[1:])]
+            end += 1
+            if last[end] < 0:
+                before = last[end - lengths[piece]]
+                if before >= 0:
+                    follows = pairs.get(before << 32 | piece)
+                    if follows is None:
+                        follows = self.may_follow(before, piece)
+                    if not follows:
+                        continue
+                last[end] = piece
+        return last
 
     def encode_word(self, word: str) -> tuple[tuple[int, ...], str]:
         """The ids of one word and their decimal form."""
         found = self.known.get(word)
         if found is None:
-            if word.startswith(SPACE * 2):  # runs of spaces: equal scores, merged plainly
-                parts = self.merge(word)
-            else:
-                parts, last, at = [], self.last_pieces(word), len(word)
-                while at:
-                    parts.append(last[at - 1])
-                    at -= len(parts[-1])
-                parts.reverse()
-            ids = tuple(chain.from_iterable(
-                [self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
-            found = ids, ",".join(map(str, ids))
+            found = self.older.get(word)
+            if found is None:
+                found = self._encode_word(word)
             if len(word) <= 64:
-                if len(self.known) >= CACHE_LIMIT:
-                    self.known.clear()
+                if len(self.known) >= CACHE_LIMIT // 2:  # only words not met since the last time are forgotten
+                    self.known, self.older = {}, self.known
                 self.known[word] = found
         return found
 
+    def _encode_word(self, word: str) -> tuple[tuple[int, ...], str]:
+        ids: list[int] = []
+        if word.startswith(SPACE * 2):  # runs of spaces: equal scores, merged plainly
+            for part in self.merge(word):
+                ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
+        else:
+            last, at = self.last_pieces(word), len(word)
+            while at:
+                piece = last[at]
+                if piece >= 0:
+                    ids.append(piece)
+                    at -= self.lengths[piece]
+                else:
+                    at -= 1
+                    ids += [self.bytes[b] for b in reversed(word[at].encode())]
+            ids.reverse()
+        return tuple(ids), ",".join([self.digits[i] for i in ids])
+
     def encode(self, text: str) -> tuple[list[int], str]:
         """The ids of a whole text and their decimal form, joined by commas."""
         if not text:
             return [], ""
-        words = [self.encode_word(w) for w in self.words(SPACE + text.replace(" ", SPACE))]
+        known = self.known.get
+        words = [known(w) or self.encode_word(w) for w in self.words(SPACE + text.replace(" ", SPACE))]
         return list(chain.from_iterable(ids for ids, _ in words)), ",".join([form for _, form in words])
 
     def decode(self, ids: list[int]) -> str:

@@ -263,3 +263,10 @@ def test_empty_tables_give_empty_results(docs):
     assert repeats.cut_repeats(none).count() == 0
     assert packing.pack_documents(none).count() == 0
     assert sharding.shard_rows(none, ["kept"], "doc_id").count() == 0
+
+
+def test_long_runs_of_spaces_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), "rb") as file:
+        encoder = pieces.PieceEncoder(file.read())
+    for text in [" " * 20_000, " " * 3001 + "the end" + " " * 778 + "x\n  é", "  " + "ab" * 5000]:
+        assert encoder.encode(text)[0] == encoder.library.encode(text)
