@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from rulegrove.llm.tables import small_batches, table
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 32, 12, 16
+PATH_SIZE, WORD_SIZE, HIDDEN = 64, 12, 16
 # Pages that the network is fitted on, at most; each gives three sequences.
 TRAINING_PAGES = 200
+# Blocks that one training sequence keeps, at most: half from each end.
 TRAINING_BLOCKS = 60
 
+# What stands in a tag after its name.  A tag with an unclosed quote ends at its first >.
+_REST = r"(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_REST}(?<=/)>"
+    rf"|<(script|style|noscript|template|svg|iframe|textarea|select)(?=[\s/>]){_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_REST})(?:>|\Z)|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPLIT = re.compile(r"[^a-z0-9]+")
 # Elements that stand inside a line and never end a block.
@@ -38,8 +42,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 # Words in tag names, classes and ids that tell what a region is for.
 MAIN_WORDS = frozenset("article main content post entry story body text".split())
-OTHER_WORDS = frozenset("head title nav menu header footer aside sidebar banner notice cookie consent ad ads advert "
-                        "promo sponsor form comment comments reply respond share social related breadcrumb".split())
+OTHER_WORDS = frozenset("head title nav menu header footer aside sidebar banner notice cookie consent promo form share "
+                        "social related breadcrumb newsletter subscribe popup".split())
+# Regions that never hold main text, whatever stands inside them.
+FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored comment comments reply "
+                          "replies respond responses discussion".split())
+# Elements that hold only a line or paragraph, and what a made-up region may hold.
+LEAVES = frozenset("p li h1 h2 h3 h4 h5 h6".split())
+INNER_PATHS = ((), ("p",), ("h2",), ("ol", "li"), ("div", "p"), ("article", "p"))
 
 
 def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
@@ -156,7 +166,7 @@ class BlockLabeller:
         both = np.concatenate([ahead, back[:, ::-1], np.ones((*x.shape[:2], 1))], 2)
         return both @ self.out, both, first, second
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 150, batch: int = 48,
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 200, batch: int = 48,
             rate: float = 0.02, seed: int = 3) -> BlockLabeller:
         rng = np.random.default_rng(seed)
         params = [*self.cells, self.out]
@@ -205,45 +215,55 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def region_label(path: tuple[str, ...]) -> bool:
-    """The training label: the innermost telling region of a path is a main one."""
-    for part in reversed(path):
-        names = set(_SPLIT.split(part)) - ({"body"} if part.split()[:1] == ["body"] else set())
-        if names & OTHER_WORDS:
-            return False
-        if names & MAIN_WORDS:
-            return True
-    return False
+    """The training label: the innermost telling region is a main one, and none is an advert or a discussion."""
+    regions = [set(_SPLIT.split(part)) for part in path if part.split()[0] not in ("html", "body")]
+    if any(names & FOREIGN_WORDS for names in regions):
+        return False
+    telling = [not names & OTHER_WORDS for names in regions if names & (OTHER_WORDS | MAIN_WORDS)]
+    return bool(telling) and telling[-1]
 
 
 def training_sequences(blocks: list[tuple[tuple[str, ...], str]], rng: np.random.Generator):
     """A page's own sequence and two variants of it.
 
     Variants name the main region in another way and place some of the page's
-    short texts in menus, notices, forms or comments before, inside or after it,
-    so that the network meets layouts that the sample lacks.
+    short texts in menus, notices, adverts or comments before, inside or after
+    it, so that the network meets layouts that the sample lacks.
     """
     yield blocks
-    names = sorted(MAIN_WORDS - {"body", "text"})
-    for _ in range(2):
-        name = f"{rng.choice(['div', 'section', 'main'])} {rng.choice(names)}"
-        changed = [(tuple(name if part.split()[0] == "article" else part for part in path), text)
+    main_names, other_names = sorted(MAIN_WORDS - {"body", "text"}), sorted(OTHER_WORDS | FOREIGN_WORDS)
+    for variant in range(2):
+        name = f"{rng.choice(['div', 'section', 'main'])} {rng.choice(main_names)}"
+        changed = [(tuple(name if variant and part.split()[0] == "article" else part for part in path), text)
                    for path, text in blocks]
-        for _ in range(int(rng.integers(1, 5))):
-            region = f"{rng.choice(['div', 'section', 'aside', 'form', 'header'])} {rng.choice(sorted(OTHER_WORDS))}"
-            at = int(rng.integers(0, len(changed) + 1))
-            around = changed[min(at, len(changed) - 1)][0]
-            for _ in range(int(rng.integers(1, 4))):
+        # Some texts stand in their region without a paragraph.
+        changed = [(path[:-1] if path and path[-1].split()[0] == "p" and rng.random() < 0.2 else path, text)
+                   for path, text in changed]
+        for _ in range(int(rng.integers(5, 13))):
+            region = str(rng.choice(["nav", "aside", "header", "footer", "form"])) if rng.random() < 0.4 else \
+                f"{rng.choice(['div', 'section', 'aside', 'ul'])} {rng.choice(other_names)}"
+            inside = [i for i, (path, _) in enumerate(changed) if region_label(path)]
+            at = int(rng.choice(inside)) if inside and rng.random() < 0.7 else int(rng.integers(0, len(changed)))
+            around = tuple(part for part in changed[at][0] if part.split()[0] not in LEAVES)
+            foreign = region.split()[-1] in FOREIGN_WORDS  # only there may an article be no main text
+            leaves = INNER_PATHS[int(rng.integers(0, len(INNER_PATHS) - (not foreign)))]
+            at += int(rng.integers(0, 2))
+            for _ in range(int(rng.integers(1, 3))):
                 words = blocks[int(rng.integers(0, len(blocks)))][1].split()
-                changed.insert(at, ((*around, region, "p"), " ".join(words[:int(rng.integers(2, 30))])))
+                start = int(rng.integers(0, len(words)))
+                changed.insert(at, ((*around, region, *leaves), " ".join(words[start:start + int(rng.integers(2, 30))])))
         yield changed
 
 
 def fit_block_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                       training_pages: int = TRAINING_PAGES) -> BlockLabeller | None:
+                       training_pages: int = TRAINING_PAGES,
+                       training_blocks: int = TRAINING_BLOCKS) -> BlockLabeller | None:
     """Fit on at most ``training_pages`` pages that mark their main region.
 
     Labels come from the pages' own region names; the sample is fixed by a
-    hash of the ids.  Returns None when no page in the sample marks one.
+    hash of the ids.  Of a page with more than ``training_blocks`` blocks, the
+    first and last half of that number are learnt, since regions change there.
+    Returns None when no page in the sample marks a main region.
     """
     sample = pages.select(F.col(id_col).alias("page_id")).orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages)
     chosen = pages.select(F.col(id_col).alias("page_id"), F.col(html_col).alias("html")).join(
@@ -257,8 +277,7 @@ def fit_block_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str
                 if any(region_label(path) for path, _ in blocks):
                     rng = np.random.default_rng(zlib.crc32(str(page).encode()))
                     for sequence in training_sequences(blocks, rng):
-                        # Keep both ends of long pages: regions change there.
-                        half = TRAINING_BLOCKS // 2
+                        half = training_blocks // 2
                         kept = sequence if len(sequence) <= 2 * half else sequence[:half] + sequence[-half:]
                         rows.append((np.stack([block_vector(*b) for b in kept]).tobytes(),
                                      np.array([region_label(p) for p, _ in kept]).tobytes()))
@@ -273,16 +292,20 @@ def fit_block_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str
 
 def extract(pages: DataFrame, labeller: BlockLabeller | None, id_col: str = "page_id",
             html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per page: page_id, ``keep`` columns and the main ``text``.
+    """One row per input row: page_id, ``keep`` columns and the main ``text``.
 
     Blocks of the text are two line breaks apart.
 
     NULL, empty and textless pages give an empty text, as does every page
-    without a labeller.
+    without a labeller.  Repeated rows are each answered, and an empty table
+    gives an empty result.  A kept column named ``page_id`` or ``text`` gives
+    way to the result's own.
     """
+    keep = tuple(c for c in keep if c not in ("page_id", "text"))
+
     def run(batches):
         for batch in small_batches(batches, 128):
-            blocks = [page_blocks(page) for page in batch["html"].to_pylist()]
+            blocks = [page_blocks(page) for page in batch["_page"].to_pylist()]
             vectors = [np.array([block_vector(*b) for b in page]) for page in blocks]
             main = labeller.main_blocks(vectors) if labeller else [np.zeros(len(b), bool) for b in blocks]
             texts = ["\n\n".join(text for (_, text), kept in zip(page, marks) if kept)
@@ -291,7 +314,7 @@ def extract(pages: DataFrame, labeller: BlockLabeller | None, id_col: str = "pag
                                              ["page_id", *keep, "text"])
 
     kinds = dict(pages.dtypes)
-    return pages.select(F.col(id_col).cast("long").alias("page_id"), *keep, F.col(html_col).alias("html")) \
+    return pages.select(F.col(id_col).cast("long").alias("page_id"), *keep, F.col(html_col).alias("_page")) \
         .mapInArrow(run, "page_id long, " + "".join(f"`{c}` {kinds[c]}, " for c in keep) + "text string")
 
 
