@@ -20,11 +20,16 @@ from rulegrove.llm.tables import id_and_text, small_batches, table, utf8
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-# Labelled documents that the network is fitted on, at most.
-TRAINING_DOCS = 3000
+# Labelled documents of each language that the network is fitted on, about.
+TRAINING_DOCS = 750
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHAR = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a Unicode letter; ``½`` and ``②`` are none."""
+    return any(found[0].isalpha() for found in _WORD_CHAR.finditer(text))
 
 
 class ByteConvNet:
@@ -122,14 +127,17 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def fit_language_net(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                      training_docs: int = TRAINING_DOCS) -> ByteConvNet | None:
-    """Fit on at most ``training_docs`` labelled documents outside the held-out part.
+    """Fit on about ``training_docs`` documents of each language outside the held-out part.
 
-    The sample is fixed by a hash of the ids; each document gives its middle
-    and its last window.  Returns None when no document can be learnt from.
+    A rare language gives all it has.  The sample is fixed by a hash of the
+    ids; each document gives its middle and its last window.  Returns None when
+    no document can be learnt from.
     """
-    sample = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col)) \
-        .select(F.col(id_col).cast("long").alias("label_id"), F.col(lang_col).alias("label")) \
-        .orderBy(F.xxhash64("label_id"), "label_id").limit(training_docs)
+    known = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col)) \
+        .select(F.col(id_col).cast("long").alias("label_id"), F.col(lang_col).alias("label"))
+    sample = known.join(known.groupBy("label").count(), "label") \
+        .where(F.pmod(F.xxhash64("label_id"), F.lit(1 << 30)) * F.col("count") < training_docs * (1 << 30)) \
+        .select("label_id", "label")
     chosen = id_and_text(docs, id_col, text_col).join(
         F.broadcast(sample), F.col("doc_id") == F.col("label_id")).select("text", "label")
 
@@ -138,7 +146,7 @@ def fit_language_net(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             rows = []
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 data = np.frombuffer(utf8(text), np.uint8)
-                if _LETTER.search(text):
+                if has_letter(text):
                     for part in {len(data), (len(data) + WINDOW) // 2}:
                         rows.append((_last_window(data[:part]).tobytes(), label))
             yield pa.RecordBatch.from_arrays(
@@ -158,12 +166,13 @@ def identify(docs: DataFrame, net: ByteConvNet | None, id_col: str = "doc_id", t
     """One row per document: doc_id, lang_pred, score.
 
     Texts that are NULL or have no letter get ``und`` with score 0, as does
-    every text without a network.
+    every text without a network.  Repeated rows are each answered, and an
+    empty table gives an empty result.
     """
     def run(batches):
         for batch in small_batches(batches, 256):
             texts = batch["text"].to_pylist()
-            known = [i for i, t in enumerate(texts) if net and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if net and has_letter(t)]
             languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             if known:
                 chances = net.predict([utf8(texts[i]) for i in known])

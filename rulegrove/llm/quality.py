@@ -94,9 +94,9 @@ class LineField:
         self.emission, self.transition = emission, transition
 
     @classmethod
-    def fit(cls, chains: list[np.ndarray], labels: list[int], steps: int = 300,
+    def fit(cls, chains: list[np.ndarray], labels: list[np.ndarray], weight: np.ndarray, steps: int = 300,
             rate: float = 0.1, decay: float = 1e-3) -> LineField:
-        """Maximise the likelihood of chains whose lines all carry one label.
+        """Maximise the likelihood of the labels of all lines, each chain with its weight.
 
         Adam on the exact gradient: expected counts come from the forward and
         backward recursions over all chains at once.
@@ -104,12 +104,11 @@ class LineField:
         length = max(map(len, chains))
         x = np.zeros((len(chains), length, N_FEATURES))
         on = np.zeros((len(chains), length))
-        for i, chain in enumerate(chains):
-            x[i, :len(chain)], on[i, :len(chain)] = chain, 1
-        y = np.array(labels)
-        truth = np.eye(2)[y][:, None, :] * on[..., None]
-        weight = 1 / np.maximum(1, np.bincount(y, minlength=2))[y]  # classes count alike
+        truth = np.zeros((len(chains), length, 2))
+        for i, (chain, marks) in enumerate(zip(chains, labels)):
+            x[i, :len(chain)], on[i, :len(chain)], truth[i, :len(chain)] = chain, 1, np.eye(2)[marks]
         pairs = on[:, 1:] * on[:, :-1]
+        moves = np.einsum("n,nta,ntb->ab", weight, truth[:, :-1], truth[:, 1:])
         params = np.zeros((N_FEATURES + 2, 2))
         first, second = np.zeros_like(params), np.zeros_like(params)
         for step in range(1, steps + 1):
@@ -131,8 +130,7 @@ class LineField:
             joint = joint * pairs[..., None, None]
             grad = np.empty_like(params)
             grad[:-2] = np.einsum("n,ntf,nts->fs", weight, x, truth - state)
-            same = np.einsum("n,nt->n", weight, pairs)
-            grad[-2:] = np.diag(np.bincount(y, same, 2)) - np.einsum("n,ntab->ab", weight, joint)
+            grad[-2:] = moves - np.einsum("n,ntab->ab", weight, joint)
             grad = grad - decay * params
             first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad**2
             params = params + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -155,11 +153,53 @@ class LineField:
         return path[::-1]
 
 
+def fit_lines(texts: list[np.ndarray], qualities: list[int], seed: int = 3) -> LineField:
+    """Fit a field on the line measures of good (1) and bad (0) texts.
+
+    Bad texts hold good lines too, such as a title.  A first model, which sees
+    single lines only, finds them.  The field then learns from whole texts and
+    from joined passages of both kinds, so that it meets changes between them.
+    Each text counts alike within its class, however many lines it has.
+    """
+    rng = np.random.default_rng(seed)
+    share = 1 / np.bincount(qualities, minlength=2)[qualities]
+    lines = np.concatenate(texts)[:, None]
+    sizes = np.array([len(t) for t in texts])
+    single = LineField.fit(lines, np.repeat(qualities, sizes)[:, None], np.repeat(share / sizes, sizes))
+    chains, labels, weights = [], [], []
+    kinds: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    for text, quality, part in zip(texts, qualities, share):
+        emit = text @ single.emission
+        marks = np.maximum(quality, emit[:, 1] > emit[:, 0]).astype(int)
+        if marks.all():
+            marks[:] = quality
+        kinds[quality].append(text[marks == quality])
+        for at in range(0, len(text), CHAIN_LINES):
+            chains.append(text[at:at + CHAIN_LINES])
+            labels.append(marks[at:at + CHAIN_LINES])
+            weights.append(part * len(chains[-1]) / len(text))
+    joined = max(map(len, kinds))
+    for i in range(joined):
+        parts, marks = [], []
+        kind = i % 2
+        for _ in range(int(rng.integers(2, 5))):
+            source = kinds[kind][int(rng.integers(0, len(kinds[kind])))]
+            at = int(rng.integers(0, len(source)))
+            parts.append(source[at:at + int(rng.integers(1, CHAIN_LINES // 4 + 1))])
+            marks.append(np.full(len(parts[-1]), kind))
+            kind = 1 - kind
+        chains.append(np.concatenate(parts))
+        labels.append(np.concatenate(marks))
+        weights.append(2 / joined)
+    return LineField.fit(chains, labels, np.array(weights))
+
+
 def fit_line_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    training_docs: int = TRAINING_DOCS) -> LineField | None:
     """Fit on at most ``training_docs`` labelled documents of each quality.
 
-    The sample is fixed by a hash of the ids.  Returns None when either class
+    The sample is fixed by a hash of the ids, and all lines of its texts are
+    learnt from.  Returns None when either class
     has no document with a word, so that nothing could be told apart.
     """
     known = labels.where("quality in (0, 1)").select(
@@ -172,7 +212,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def run(batches):
         for batch in small_batches(batches):
-            features = [np.array(measure(t)[1][:CHAIN_LINES], np.float64).tobytes()
+            features = [np.array(measure(t)[1], np.float64).tobytes()
                         for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(features, pa.binary()), batch["quality"]], ["features", "quality"])
@@ -181,8 +221,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rows.sort(key=lambda r: (r.quality, bytes(r.features)))
     if len({r.quality for r in rows}) < 2:
         return None
-    return LineField.fit([np.frombuffer(r.features).reshape(-1, N_FEATURES) for r in rows],
-                         [r.quality for r in rows])
+    return fit_lines([np.frombuffer(r.features).reshape(-1, N_FEATURES) for r in rows], [r.quality for r in rows])
 
 
 def judge(docs: DataFrame, field: LineField | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,7 +229,8 @@ def judge(docs: DataFrame, field: LineField | None, id_col: str = "doc_id", text
 
     ``content_share`` is the part of the bytes of lines with a word that the
     field marks as content.  A NULL or empty text has no words and fails the
-    base rule.  Without a field every line counts as content.
+    base rule.  Without a field every line counts as content.  Repeated rows
+    are each answered, and an empty table gives an empty result.
     """
     def run(batches):
         for batch in small_batches(batches):
