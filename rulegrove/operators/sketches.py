@@ -53,19 +53,18 @@ def heavy_items(baskets: DataFrame, *, min_fraction: float, epsilon: float) -> D
     return estimates.where(F.col("item").isNotNull() & (F.col("support_estimate") >= (min_fraction - epsilon) * n))
 
 
-def sampled_itemsets(baskets: DataFrame, min_support: int, *, seed: int = 17,
-                     sample_support: int = 2500) -> DataFrame:
+def sampled_itemsets(baskets: DataFrame, min_support: int, *, seed: int = 17, error: float = 0.02,
+                     least_support: int = 500) -> DataFrame:
     """Itemsets with an estimated support of at least ``min_support``.
 
-    An itemset at the threshold expects ``sample_support`` baskets in the
-    sample, so its estimate strays by about ``1 / sqrt(sample_support)``: 2% by
-    default.  The cost of mining stops growing with the data.  A table whose
-    threshold is below ``sample_support`` is mined whole.
+    At the threshold, estimates stray by ``error`` (one standard deviation);
+    this fixes the share of baskets to sample.  The cost of mining stops
+    growing with the data.  Below ``least_support`` a few baskets more or less
+    already matter, so such a table is mined whole and its counts are exact.
     """
-    fraction = min(1.0, sample_support / min_support)
-    if fraction == 1.0:
-        found = frequent_itemsets(baskets, min_support)
-    else:
-        sample = materialize(baskets.sample(fraction=fraction, seed=seed), "basket-sample")
-        found = frequent_itemsets(sample, max(1, round(min_support * fraction)))
+    fraction = 1 / (1 + error**2 * min_support)
+    if min_support < least_support:
+        return frequent_itemsets(baskets, min_support).withColumnRenamed("support", "support_estimate")
+    sample = materialize(baskets.sample(fraction=fraction, seed=seed), "basket-sample")
+    found = frequent_itemsets(sample, round(min_support * fraction))
     return found.select("items", F.round(F.col("support") / F.lit(fraction)).cast("bigint").alias("support_estimate"))

@@ -81,6 +81,24 @@ def test_approximate_distinct_items_and_size_deciles(spark, data_dir, folder):
         assert r.q * n - 0.01 * n <= hi and lo <= r.q * n + 0.01 * n, r
 
 
+def test_sampled_itemsets_on_tables(spark, data_dir):
+    """A real sample of the largest table, against the exact itemsets."""
+    from rulegrove.operators.itemsets import min_support_count
+    from rulegrove.plans import baskets as B
+
+    base = str(data_dir / "sf0.1")
+    s = min_support_count(B.read_baskets_job(spark, base).count(), "0.01")
+    exact = as_dict(B.frequent_itemsets_job(spark, base), "items", "support")
+    got = as_dict(B.sampled_frequent_itemsets_job(spark, base), "items", "support_estimate")
+    assert {i for i, n in exact.items() if n >= 1.2 * s} <= set(got)
+    assert any(got[i] != n for i, n in exact.items() if i in got)
+    for items, estimate in got.items():
+        if items in exact:
+            assert abs(estimate - exact[items]) <= 0.1 * exact[items], items
+        else:  # below the threshold, but not by far
+            assert 0.9 * s <= estimate <= 1.1 * s, items
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approximate_item_supports_on_tables(spark, data_dir, folder):
     import pyarrow.parquet as pq
