@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rulegrove.llm.tables import table
 from rulegrove.session import materialize, shuffle_partitions
@@ -63,12 +64,13 @@ def _borders(rows: DataFrame, name: str, kind: str) -> np.ndarray:
     return np.unique(np.array(cuts or [], np.float64))
 
 
-def curve_order(rows: DataFrame, dimensions: list[str], tie: str) -> DataFrame:
-    """Add ``place``, each row's number from 0 along the Hilbert curve.
+def curve_order(rows: DataFrame, dimensions: list[str], tie: str, name: str = "place") -> DataFrame:
+    """Add each row's number from 0 along the Hilbert curve, as column ``name``.
 
     Dimensions are numeric or string columns; NULL counts as the lowest step.
     Rows with one index follow ``tie``, so that a frequent combination is
     sorted by many tasks.  Row numbers come from each sorted partition's count.
+    A column of that name in ``rows`` gives way to it.
     """
     kinds = {c: "string" if t == "string" else "number" for c, t in rows.dtypes if c in dimensions}
     borders = {c: _borders(rows, c, kinds[c]) for c in dimensions}
@@ -87,7 +89,7 @@ def curve_order(rows: DataFrame, dimensions: list[str], tie: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), pa.array(hilbert_index(steps))], [*columns, "_curve"])
 
-    indexed = rows.mapInArrow(run, schema.simpleString()[7:-1].replace(":", " ") + ", _curve long")
+    indexed = rows.mapInArrow(run, T.StructType([*schema.fields, T.StructField("_curve", T.LongType())]))
     ordered = materialize(
         materialize(indexed, "curve-index")
         .repartitionByRange(shuffle_partitions(rows.sparkSession), "_curve", tie)
@@ -98,23 +100,24 @@ def curve_order(rows: DataFrame, dimensions: list[str], tie: str) -> DataFrame:
     firsts = counts.select("_part", (  # one row per partition
         F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_first"))
     return ordered.join(F.broadcast(firsts), part == F.col("_part")).select(
-        *columns, (F.col("_first") + F.col("_row") - F.shiftleft("_part", 33)).alias("place"))
+        *(c for c in columns if c != name), (F.col("_first") + F.col("_row") - F.shiftleft("_part", 33)).alias(name))
 
 
 def shard_rows(rows: DataFrame, dimensions: list[str], tie: str, shards: int = SHARDS) -> DataFrame:
     """Add shard (int, from 0) and slot (long, gapless from 0 in its shard).
 
     Shards are consecutive runs of the curve whose row counts differ by one at
-    most.  An empty table gives an empty result.
+    most.  An empty table gives an empty result, repeated rows each get a slot,
+    and columns of ``rows`` named shard or slot give way to the result's own.
     """
-    ordered = curve_order(rows, dimensions, tie)
+    ordered = curve_order(rows, dimensions, tie, "_place")
     small, more = divmod(rows.count(), shards)  # the first ``more`` shards get one row more
-    place, border = F.col("place"), more * (small + 1)
-    shard = F.when(place < border, F.expr(f"place div {small + 1}")).otherwise(
-        F.expr(f"{more} + (place - {border}) div {max(small, 1)}"))
+    place, border = F.col("_place"), more * (small + 1)
+    shard = F.when(place < border, F.expr(f"_place div {small + 1}")).otherwise(
+        F.expr(f"{more} + (_place - {border}) div {max(small, 1)}"))
     first = F.col("shard") * small + F.least("shard", F.lit(more))
     return ordered.withColumn("shard", shard).withColumn("slot", place - first) \
-        .withColumn("shard", F.col("shard").cast("int")).drop("place")
+        .withColumn("shard", F.col("shard").cast("int")).drop("_place")
 
 
 def write_shards(docs: DataFrame, path: str, dimensions: list[str], id_col: str = "doc_id",
