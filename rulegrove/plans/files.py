@@ -10,7 +10,7 @@ from rulegrove.operators.incremental import merge_itemsets, sum_itemsets
 from rulegrove.operators.itemsets import frequent_itemsets, min_support_count
 from rulegrove.operators.prepare import prepare, to_baskets
 from rulegrove.operators.rules import association_rules
-from rulegrove.plans.records import line_rejection_reason
+from rulegrove.plans.records import with_rejection_reason
 from rulegrove.plans.tables import SUPPORT_FLOOR, SURVEY_FIELDS
 from rulegrove.session import materialize
 from rulegrove.sources.itemsets import parse_itemset_lines, quarantined_itemset_lines
@@ -48,8 +48,7 @@ def run_files(spark: SparkSession, spec_path: str, records_path: str, itemsets_p
     fields = fields or SURVEY_FIELDS
     spec = read_spec_file(spark, spec_path, fields)
     lines = spark.read.text(records_path)
-    reason = line_rejection_reason(F.col("value"), spec)
-    lines.select(F.col("value").alias("line"), reason.alias("reason")).where("reason is not null") \
+    with_rejection_reason(lines, spec, ["value"], "value").withColumnRenamed("value", "line") \
         .write.parquet(f"{out_path}/quarantine/records")
     baskets = to_baskets(prepare(parse_record_lines(lines, fields, line_col="value"), spec), keep=[]).select("items")
     baskets = materialize(baskets, "delivered-baskets")

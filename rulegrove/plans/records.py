@@ -10,10 +10,11 @@ from rulegrove.functions.spec import ColumnSpec
 from rulegrove.operators import prepare as prep
 from rulegrove.plans.tables import SURVEY_FIELDS, spec, table
 from rulegrove.session import materialize, new_output_dir
-from rulegrove.sources.records import parse_record_lines, split_record_line
+from rulegrove.sources.records import parse_record_lines, split_lines
 from rulegrove.sources.sinks import basket_text
 
 _LINE_KEYS = ["line_id", "batch_no"]
+REJECTED_KEYS = [*_LINE_KEYS, "file_name", "line_no"]
 
 
 def _distinct_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -36,9 +37,8 @@ def parsed_record_lines(spark: SparkSession, base: str,
     return parse_record_lines(_distinct_lines(src), SURVEY_FIELDS, keep=_LINE_KEYS)
 
 
-def line_rejection_reason(line: Column, s: ColumnSpec) -> Column:
-    """``empty``, ``width`` or ``invalid`` for a rejected line, else NULL."""
-    parts = split_record_line(line)
+def line_rejection_reason(line: Column, parts: Column, s: ColumnSpec) -> Column:
+    """``empty``, ``width`` or ``invalid`` for a rejected line with the fields ``parts``, else NULL."""
     fields = {name: parts[i] for i, name in enumerate(SURVEY_FIELDS)}
     valid = None
     for r in s.kept:
@@ -49,12 +49,16 @@ def line_rejection_reason(line: Column, s: ColumnSpec) -> Column:
             .when(~valid, F.lit("invalid")))
 
 
+def with_rejection_reason(lines: DataFrame, s: ColumnSpec, keep: list[str], line_col: str = "line") -> DataFrame:
+    """``keep`` and the ``reason`` of those lines that are rejected."""
+    return (split_lines(lines, list(dict.fromkeys([*keep, line_col])), line_col)
+            .select(*keep, line_rejection_reason(F.col(line_col), F.col("_fields"), s).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def rejected_lines(lines: DataFrame, s: ColumnSpec) -> DataFrame:
     """Distinct line ids whose line is rejected, with the reason."""
-    return (_distinct_lines(lines, ["file_name", "line_no"])
-            .select("line_id", "batch_no", "file_name", "line_no",
-                    line_rejection_reason(F.col("line"), s).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return with_rejection_reason(_distinct_lines(lines, ["file_name", "line_no"]), s, REJECTED_KEYS)
 
 
 def prepared_record_lines(lines: DataFrame, s: ColumnSpec) -> DataFrame:

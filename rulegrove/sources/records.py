@@ -31,13 +31,21 @@ def split_record_line(line: str | Column) -> Column:
     return F.transform(tokens, unquote)
 
 
+def split_lines(df: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """``keep`` and the fields of each line as ``_fields``.
+
+    The one-row ``explode`` makes Spark split a line once; without it, every
+    later test of a field would split the line again.
+    """
+    return df.select(*keep, F.explode(F.array(split_record_line(line_col))).alias("_fields"))
+
+
 def parse_record_lines(df: DataFrame, fields: list[str], *, line_col: str = "line",
                        keep: list[str] | None = None) -> DataFrame:
     """Keep the lines with exactly ``len(fields)`` fields, as string columns
     named ``fields``, after the ``keep`` columns."""
     keep = list(keep or [])
-    parts = split_record_line(line_col)
-    return (df.select(*keep, parts.alias("_fields"))
+    return (split_lines(df, keep, line_col)
             .where(F.size("_fields") == len(fields))
             .select(*keep, *[F.col("_fields")[i].alias(name)
                              for i, name in enumerate(fields)]))

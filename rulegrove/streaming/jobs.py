@@ -177,11 +177,8 @@ def start_rejected_lines_stream(stream: DataFrame, out_path: str, *, spec: Colum
     """Append the rejected lines, each line id once over the whole stream,
     to a Parquet quarantine table; the file sink commits each micro-batch
     exactly once."""
-    from rulegrove.plans.records import line_rejection_reason
+    from rulegrove.plans.records import REJECTED_KEYS, with_rejection_reason
 
-    distinct = stream.dropDuplicates(["line_id"])
-    rejected = (distinct.select("line_id", "batch_no", "file_name", "line_no",
-                                line_rejection_reason(F.col("line"), spec).alias("reason"))
-                .where(F.col("reason").isNotNull()))
+    rejected = with_rejection_reason(stream.dropDuplicates(["line_id"]), spec, REJECTED_KEYS)
     writer = rejected.writeStream.format("parquet").option("path", f"{out_path}/table")
     return _start(writer, f"{out_path}/_checkpoint", available_now)
