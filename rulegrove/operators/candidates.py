@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rulegrove.operators.itemsets import item_counts
+from rulegrove.operators.supports import count_itemsets
 from rulegrove.session import materialize
 
 
@@ -109,20 +110,17 @@ def count_support(baskets: DataFrame, chosen: DataFrame, *,
 
     ``group_cols`` pair chosen itemsets with the baskets of their own group
     (0 when no basket holds one).  ``by`` instead splits the count of each
-    chosen itemset by basket columns and gives only non-zero rows.
+    chosen itemset by basket columns with few values and gives only non-zero rows.
 
-    A basket meets the itemsets whose rarest item it holds, and the other items
-    are tested on its array in the same row.  Only counts are shuffled.
+    All itemsets are counted in one pass with a bitmap of baskets for each item
+    (``operators.supports``).  Only counts are shuffled.
     """
     g = list(group_cols or [])
     by = list(by or [])
-    sets = materialize(
-        with_rarest_item(chosen.select(*g, "items").distinct(), baskets, "items", g)
-        .withColumnRenamed("items", "_wanted").withColumn("_set", F.monotonically_increasing_id()),
-        "chosen-itemsets")
-    held = baskets.select(*g, *by, "items", F.explode(F.array_distinct("items")).alias("_key"))
-    counts = (held.join(sets, [*g, "_key"]).where(holds_all("items", "_wanted"))
-              .groupBy("_set", *by).agg(F.count(F.lit(1)).alias("support")))
-    found = sets.join(counts, "_set", "inner" if by else "left")
-    return found.select(*g, F.col("_wanted").alias("items"), *by,
-                        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"))
+    sets = chosen.select(*g, "items").where(F.size("items") > 0).distinct()
+    if by:
+        parts = baskets.select(*g, *by).distinct()
+        sets = sets.join(parts, g) if g else sets.crossJoin(parts)
+    counts = count_itemsets(baskets, materialize(sets, "chosen-itemsets"), group_cols=[*g, *by])
+    counts = counts.select(*g, "items", *by, "support")
+    return counts.where(F.col("support") > 0) if by else counts
