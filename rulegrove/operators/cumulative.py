@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulegrove.operators.candidates import count_support, prune_candidates
+from rulegrove.operators.candidates import count_support
 from rulegrove.operators.itemsets import item_counts, min_support_column
+from rulegrove.operators.supports import next_candidates
 from rulegrove.session import materialize
 
 
@@ -43,21 +44,9 @@ def cumulative_itemsets(baskets: DataFrame, *, fraction: str, floor: int = 5,
 
     levels = [frequent(item_counts(baskets, group_cols=[batch_col])
                        .select(batch_col, F.array("item").alias("items"), "support"), 1)]
-    single = levels[0].select(F.col("items")[0].alias("item")).distinct()
-    pairs = baskets.select(batch_col, "items", F.explode("items").alias("item")).join(single, "item", "left_semi") \
-        .select(batch_col, F.col("item").alias("_first"),
-                F.explode(F.filter("items", lambda x: x > F.col("item"))).alias("item")) \
-        .join(single, "item", "left_semi").groupBy(batch_col, F.array("_first", "item").alias("items")) \
-        .agg(F.count(F.lit(1)).alias("support"))
-    levels.append(frequent(pairs, 2))
     while not levels[-1].isEmpty():
         size = len(levels) + 1
-        heads = levels[-1].select(batch_col, F.slice("items", 1, size - 2).alias("_head"),
-                                  F.element_at("items", -1).alias("_x"))
-        longer = heads.join(heads.withColumnRenamed("_x", "_y"), [batch_col, "_head"]).where("_x < _y") \
-            .select(batch_col, F.concat("_head", F.array("_x", "_y")).alias("items"))
-        chosen = materialize(prune_candidates(longer, levels[-1], [batch_col]).select("items").distinct(),
-                             f"candidates-{size}")
+        chosen = materialize(next_candidates(levels[-1], [batch_col]).select("items").distinct(), f"candidates-{size}")
         if chosen.isEmpty():
             break
         levels.append(frequent(count_support(baskets, chosen, by=[batch_col]), size))

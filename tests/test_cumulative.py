@@ -29,3 +29,15 @@ def test_an_itemset_returns_with_its_full_count(spark):
     assert got == {(1, ("a",)): 2, (1, ("b",)): 2, (1, ("a", "b")): 2, (2, ("c",)): 4,
                    (4, ("a",)): 5, (4, ("b",)): 5, (4, ("a", "b")): 5, (4, ("c",)): 7}
     assert found(cumulative_itemsets(baskets.limit(0), fraction="0.5")) == {}
+
+
+def test_pairs_are_counted_like_larger_itemsets(spark, monkeypatch):
+    from rulegrove.operators import cumulative
+
+    sizes = []
+    count = cumulative.count_support
+    monkeypatch.setattr(cumulative, "count_support",
+                        lambda baskets, chosen, **by: sizes.append(len(chosen.first()["items"])) or count(baskets, chosen, **by))
+    baskets = spark.createDataFrame([(1, ["a", "b"])] * 2 + [(2, ["b", "a"])], "batch_no int, items array<string>")
+    assert found(cumulative_itemsets(baskets, fraction="0.5", floor=1))[2, ("a", "b")] == 3
+    assert sizes == [2]
