@@ -109,3 +109,25 @@ def test_dense_index_is_consecutive(spark):
     df = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)] * 2, "item string")
     got = {r.item: r.idx for r in cand.dense_index(df.repartition(7), "item").collect()}
     assert got == {f"k{i:03d}": i + 1 for i in range(50)}
+
+
+def test_pairs_of_few_groups_need_no_second_table(spark, monkeypatch):
+    from rulegrove.operators import itemsets
+
+    rows = [(1, ["a", "b", "c"])] * 3 + [(1, ["a"])] + [(2, ["b", "c"])] * 2 + [(2, ["a", "b"])]
+    baskets = spark.createDataFrame(rows, "week int, items array<string>")
+    calls = []
+    occurring = itemsets.occurring_pairs
+    monkeypatch.setattr(itemsets, "occurring_pairs", lambda *a: calls.append(1) or occurring(*a))
+
+    def mined():
+        limits = itemsets.relative_thresholds(baskets, ["week"], "0.5", floor=2)
+        found = itemsets.frequent_itemsets(baskets, limits, group_cols=["week"])
+        return {(r.week, tuple(r["items"])): r.support for r in found.collect()}
+
+    few = mined()
+    assert few == {(1, ("a",)): 4, (1, ("b",)): 3, (1, ("c",)): 3, (1, ("a", "b")): 3, (1, ("a", "c")): 3,
+                   (1, ("b", "c")): 3, (1, ("a", "b", "c")): 3, (2, ("b",)): 3, (2, ("c",)): 2, (2, ("b", "c")): 2}
+    assert not calls
+    monkeypatch.setattr(itemsets, "BLOCK_SETS", 1)
+    assert mined() == few and calls
