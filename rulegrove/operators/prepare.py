@@ -55,8 +55,12 @@ def _all_valid(values: str) -> Column:
 
 def drop_invalid(df: DataFrame, spec: ColumnSpec, keep: list[str],
                  qualify: bool = False) -> DataFrame:
-    """The records whose every kept field passes, as ``keep + [row_values]``."""
-    return (df.select(*keep, prepared_values(spec, qualify).alias("row_values"))
+    """The records whose every kept field passes, as ``keep + [row_values]``.
+
+    The one-row ``explode`` makes Spark prepare a record once; without it, the
+    test of the values would prepare them again.
+    """
+    return (df.select(*keep, F.explode(F.array(prepared_values(spec, qualify))).alias("row_values"))
             .where(_all_valid("row_values")))
 
 

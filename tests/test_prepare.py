@@ -95,3 +95,14 @@ def test_dedupe_off_keeps_every_valid_row(spark):
     assert rows.count() == 8
     copies = prep.prepare(records(spark), SPEC, copies=True)
     assert copies.agg(F.sum("copies")).first()[0] == 8
+
+
+def test_records_are_prepared_once_for_test_and_result(spark):
+    from rulegrove.functions.spec import ColumnSpec
+    from rulegrove.operators.prepare import drop_invalid
+
+    spec = ColumnSpec.from_lines("made_up", [(1, "Alphanumeric,a,b")], ["letter"])
+    kept = drop_invalid(spark.createDataFrame([(1, '"a"'), (2, "c"), (3, None)], "id int, letter string").repartition(2), spec, ["id"])
+    assert [(r.id, r.row_values) for r in kept.collect()] == [(1, ["a"])]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "translate" in step]
