@@ -9,8 +9,10 @@ size; more itemsets take more passes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 BLOCK_SETS = 500_000
 BATCH_BASKETS = 1 << 16
 BITMAP_BITS = 1 << 26
+# Up to so many itemsets, those of all larger sizes are counted in one pass.
+FEW_SETS = 20_000
 
 
 class _Wanted:
@@ -155,3 +159,33 @@ def next_candidates(frequent: DataFrame, group_cols: list[str] | None = None) ->
     joined = (heads.join(heads.withColumnRenamed("_x", "_y"), [*g, "_head"]).where("_x < _y")
               .select(*g, F.concat("_head", F.array("_x", "_y")).alias("items")))
     return with_known_subsets(joined, frequent, group_cols=g)
+
+
+def larger_candidates(frequent: DataFrame, group_cols: list[str] | None = None) -> tuple[DataFrame | None, int, bool]:
+    """The candidates of several sizes above ``frequent``, which holds up to ``FEW_SETS`` itemsets of one size.
+
+    A size is built from the candidates one smaller, as if all of them were
+    frequent, so none that can be frequent is missing.  It stops before a size
+    with which there might be more than ``FEW_SETS``.  Returns the candidates
+    (None if there are none), their number of sizes, and whether no larger
+    itemset can be frequent.
+    """
+    known = frequent.select(*(group_cols or []), "items")
+    found = known.toArrow()
+    level = {(group, tuple(items)) for *group, items in zip(*(c.to_pylist() for c in found.columns)) for group in [tuple(group)]}
+    sets, sizes = [], 0
+    while level:
+        ends = defaultdict(list)
+        for group, items in level:
+            ends[group, items[:-1]].append(items[-1])
+        if len(sets) + sum(len(x) * (len(x) - 1) // 2 for x in ends.values()) > FEW_SETS:
+            break
+        level = {(group, (*head, *pair)) for (group, head), last in ends.items() for pair in combinations(sorted(last), 2)
+                 if all((group, (*head[:i], *head[i + 1:], *pair)) in level for i in range(len(head)))}
+        sets += level
+        sizes += bool(level)
+    if not sets:
+        return None, 0, not level
+    columns = zip(*((*group, items) for group, items in sets))
+    table = pa.table([pa.array(c, f.type) for c, f in zip(columns, found.schema)], names=found.column_names)
+    return frequent.sparkSession.createDataFrame(table, known.schema), sizes, not level

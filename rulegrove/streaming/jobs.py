@@ -26,7 +26,7 @@ from rulegrove.operators.incremental import SnapshotStore, replay_batches
 from rulegrove.operators.prepare import to_baskets
 from rulegrove.operators.rules import association_rules
 from rulegrove.session import materialize
-from rulegrove.sources.baskets import parse_basket_lines
+from rulegrove.sources.baskets import distinct_baskets, parse_basket_lines
 from rulegrove.sources.sinks import rules_text_frame
 
 
@@ -122,7 +122,7 @@ def start_record_rules_stream(stream: DataFrame, state_path: str, *, spec: Colum
 def basket_lines_to_baskets(micro: DataFrame, batch_col: str = "batch_no",
                             id_col: str = "basket_id") -> DataFrame:
     """One basket per id within the micro-batch, with its batch number."""
-    return parse_basket_lines(micro.select(batch_col, id_col, "line").dropDuplicates([id_col]),
+    return parse_basket_lines(distinct_baskets(micro.select(batch_col, id_col, "line")),
                               keep=[batch_col]).select(batch_col, "items")
 
 

@@ -131,3 +131,25 @@ def test_pairs_of_few_groups_need_no_second_table(spark, monkeypatch):
     assert not calls
     monkeypatch.setattr(itemsets, "BLOCK_SETS", 1)
     assert mined() == few and calls
+
+
+def test_itemsets_of_all_larger_sizes_share_a_pass(spark, monkeypatch):
+    from itertools import combinations
+
+    from rulegrove.operators import itemsets, supports
+
+    passes, count = [], itemsets.count_itemsets
+    monkeypatch.setattr(itemsets, "count_itemsets", lambda *a, **k: passes.append(1) or count(*a, **k))
+    rows = [(1, list("abcde"))] * 3 + [(1, list("abc")), (2, list("abd")), (2, list("abd"))]
+    baskets = spark.createDataFrame(rows, "week int, items array<string>")
+
+    def mined():
+        found = frequent_itemsets(baskets, spark.createDataFrame([(1, 3), (2, 2)], "week int, min_support long"), group_cols=["week"])
+        return {(r.week, "".join(r["items"])): r.support for r in found.collect()}
+
+    expected = {(1, "".join(s)): 4 if set(s) <= set("abc") else 3 for k in range(1, 6) for s in combinations("abcde", k)}
+    expected |= {(2, "".join(s)): 2 for k in range(1, 4) for s in combinations("abd", k)}
+    assert mined() == expected and len(passes) == 2
+    for few in (13, 17):  # too few for all sizes at once
+        monkeypatch.setattr(supports, "FEW_SETS", few)
+        assert mined() == expected
