@@ -21,7 +21,9 @@ _FIELD_PATTERN = r'(?s)("(?:.*?)"|[^,]*),'
 def split_record_line(line: str | Column) -> Column:
     """The fields of one line as ``array<string>``; NULL for a NULL line."""
     c = F.col(line) if isinstance(line, str) else line
-    tokens = F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit(_FIELD_PATTERN), 1)
+    # Only a line with a quote needs the slow pattern.
+    tokens = F.when(c.contains('"'), F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit(_FIELD_PATTERN), 1)) \
+        .otherwise(F.split(c, ",", -1))
 
     def unquote(t: Column) -> Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
