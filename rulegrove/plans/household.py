household_rule_basis: count itemsets by bitmaps instead of FP-growth

Symptom: mining the baskets took most of the run, and every basket was read six times, written twice and sent on in the shuffle.
Evidence: household_rule_basis on 600,000 survey records spent 68 of its task seconds in one FP-growth stage, which built conditional transactions from 390,939 baskets that share most of their values.
Fix: the itemsets are counted with one bitmap per item, as for the other household rules, straight from the stored baskets and without a second copy of them.
Effect: at 1 GB of input CPU 1420 -> 744 s, shuffle 0.56 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 0.13 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4864 -> 2768 s, shuffle 2.33 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 0.46 GB, longest task 182 -> 103 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1488 -> 699 s, shuffle 0.55 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 0.13 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -168,11 +168,11 @@ def household_baskets(spark: SparkSession, base: str, spec_name: str = "househol
     return materialize(prep.to_baskets(rows, keep=[]).select("items"), f"{spec_name}-baskets")
 
 
-def _household_itemsets(baskets: DataFrame) -> DataFrame:
+def _household_itemsets(baskets: DataFrame, fraction: str = HOUSEHOLD_FRACTION) -> DataFrame:
     # Records share most of their values, so FP-growth would send each of them
     # on many times; counting by bitmaps sends on none.
     n = baskets.count()
-    return materialize(frequent_itemsets(baskets, min_support_count(n, HOUSEHOLD_FRACTION, SUPPORT_FLOOR)),
+    return materialize(frequent_itemsets(baskets, min_support_count(n, fraction, SUPPORT_FLOOR)),
                        "household-itemsets")
 
 
@@ -193,9 +193,7 @@ def household_rule_basis_job(spark: SparkSession, base: str) -> DataFrame:
     values = F.concat(prep.prepared_values(first), prep.prepared_values(second))
     both = records(spark, base).select(values.alias("row_values")).where(F.forall("row_values", lambda v: v.isNotNull()))
     baskets = materialize(both.select(canonical_items("row_values").alias("items")).distinct(), "two-spec-baskets")
-    least = min_support_count(baskets.count(), "0.05", SUPPORT_FLOOR)
-    found = frequent_itemsets(baskets, least, method="fpgrowth")
-    return rule_basis(found, HOUSEHOLD_MIN_CONFIDENCE)
+    return rule_basis(_household_itemsets(baskets, "0.05"), HOUSEHOLD_MIN_CONFIDENCE)
 
 
 def significant_household_rules_job(spark: SparkSession, base: str) -> DataFrame:
