brand_groups_by_revenue: write baskets once and make their groups from them

Symptom: every group size read the previous size's occurrences twice and wrote them out again, and the baskets were put together twice.
Evidence: brand_groups_by_revenue read 4,800,128 rows for about 600,000 order lines, and its slowest stages were the ones that wrote the occurrences of groups.
Fix: each basket is stored once as a row. Its groups are made from that row in every pass. They are only written when some can be left out, or when making them again would cost more. The total value comes from the sums of single items, and the search ends when no basket has items left.
Effect: at 1 GB of input CPU 1112 -> 766 s, shuffle 2.16 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 1.77 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 393 -> 393 MB; at 6 GB of input CPU 5037 -> 2979 s, shuffle 17.51 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 26.60 -> 10.76 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 2043 -> 1479 s, shuffle 6.02 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.91 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 393 -> 1812 MB.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from rulegrove.session import materialize
 
+# To write and read an occurrence takes about as long as to make this many.
+WRITE_COST = 5
+
 
 def valuable_groups(lines: DataFrame, min_share: float) -> DataFrame:
     """items, baskets, value of every group that brings ``min_share`` of the total value.
@@ -22,22 +25,31 @@ def valuable_groups(lines: DataFrame, min_share: float) -> DataFrame:
     items in the baskets that hold all of them.
     """
     lines = lines.groupBy("basket", "item").agg(F.sum("value").alias("value"))
-    lines = materialize(lines, "basket-values")
-    least = min_share * (lines.agg(F.sum("value")).first()[0] or 0.0)
+    baskets = lines.groupBy("basket").agg(F.array_sort(F.collect_list(F.struct("item", "value"))).alias("later"))
+    baskets = materialize(baskets.select("later"), "basket-values")
     # An occurrence is a group in one basket, with what it is worth there and the items after its last.
-    start = lines.groupBy("basket").agg(F.array_sort(F.collect_list(F.struct("item", "value"))).alias("later"))
-    level = start.select(F.array().cast("array<string>").alias("items"), F.lit(0.0).alias("value"), "later")
-    found = []
+    level = baskets.select(F.array().cast("array<string>").alias("items"), F.lit(0.0).alias("value"), "later")
+    found, least, made = [], None, 0
     while True:
         longer = level.select("items", "value", "later", F.posexplode("later").alias("_i", "_next")).select(
             F.concat("items", F.array("_next.item")).alias("items"), (F.col("value") + F.col("_next.value")).alias("value"),
             F.slice("later", F.col("_i") + 2, F.size("later")).alias("later"))
         rest = F.aggregate("later", F.lit(0.0), lambda total, x: total + F.greatest(x["value"], F.lit(0.0)))
         sums = materialize(longer.groupBy("items").agg(
-            F.count("*").alias("baskets"), F.sum("value").alias("value"), F.sum(F.col("value") + rest).alias("bound")), "group-values")
+            F.count("*").alias("baskets"), F.sum("value").alias("value"), F.sum(F.col("value") + rest).alias("bound"),
+            F.count_if(F.size("later") > 0).alias("unfinished")), "group-values")
+        if least is None:  # the single items hold the total value
+            least = min_share * (sums.agg(F.sum("value")).first()[0] or 0.0)
         found.append(sums.where(F.col("value") >= least).select("items", "baskets", "value"))
         # A little slack keeps rounded sums from cutting off a group at the limit.
-        open_groups = sums.where(F.col("bound") >= least - abs(least) * 1e-9).select("items")
-        if open_groups.isEmpty():
+        is_open = (F.col("unfinished") > 0) & (F.col("bound") >= least - abs(least) * 1e-9)
+        unfinished, groups, occurrences = sums.agg(
+            F.count_if(F.col("unfinished") > 0), F.count_if(is_open), F.sum(F.when(is_open, F.col("unfinished")))).first()
+        if not groups:
             return reduce(DataFrame.union, found)
-        level = materialize(longer.where(F.size("later") > 0).join(open_groups, "items", "left_semi"), "group-occurrences")
+        level = longer.where(F.size("later") > 0)
+        made += occurrences
+        # The next passes make the occurrences again, unless some can be left out or that takes longer than to read them.
+        if groups < unfinished or made > WRITE_COST * occurrences:
+            level = materialize(level.join(sums.where(is_open).select("items"), "items", "left_semi"), "group-occurrences")
+            made = 0

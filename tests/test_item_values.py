@@ -9,10 +9,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from rulegrove.functions.spec import parse_spec_line
+from rulegrove.operators import value
 from rulegrove.operators.learned_bins import bin_lines, learned_cuts
 from rulegrove.operators.similar import rare_pairs
 from rulegrove.operators.value import valuable_groups
-from rulegrove.session import new_output_dir
+from rulegrove.session import materialize, new_output_dir
 from rulegrove.streaming.fading import fading_counts, start_fading_count_stream
 
 
@@ -42,22 +43,61 @@ def test_rare_pairs_keep_their_recall_and_exact_values(spark):
     assert rare_pairs(frame, 5, 0.2).count() == 0
 
 
-@pytest.mark.parametrize("share", [0.01, 0.05, 0.3])
-def test_valuable_groups(spark, share):
-    rng = random.Random(6)
-    lines = [(rng.randrange(60), rng.choice("abcdefé"), float(rng.choice([1, 2, 5, 40]))) for _ in range(260)]
+def check_valuable_groups(spark, lines, share):
+    """Compares the groups found in ``lines`` with those found by trying every one."""
     baskets = defaultdict(Counter)
-    for basket, item, value in lines:
-        baskets[basket][item] += value
-    least, expected = share * sum(v for *_, v in lines), {}
-    for size in range(1, 8):
-        for group in itertools.combinations("abcdefé", size):
+    for basket, item, worth in lines:
+        baskets[basket][item] += worth or 0
+    items = sorted({i for _, i, _ in lines})
+    least, expected = share * sum(v or 0 for *_, v in lines), {}
+    for size in range(1, len(items) + 1):
+        for group in itertools.combinations(items, size):
             holding = [b for b in baskets.values() if all(i in b for i in group)]
-            value = sum(b[i] for b in holding for i in group)
-            if holding and value >= least:
-                expected[group] = (len(holding), value)
+            worth = sum(b[i] for b in holding for i in group)
+            if holding and worth >= least:
+                expected[group] = (len(holding), worth)
     found = valuable_groups(spark.createDataFrame(lines, "basket long, item string, value double"), share).collect()
     assert {tuple(r["items"]): (r.baskets, pytest.approx(r.value)) for r in found} == expected and len(found) == len(expected)
+    return expected
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Names of the tables that the search for valuable groups writes."""
+    names = []
+    monkeypatch.setattr(value, "materialize", lambda df, name: names.append(name) or materialize(df, name))
+    return names
+
+
+@pytest.mark.parametrize("share", [0.01, 0.05, 0.3])
+def test_valuable_groups(spark, share):
+    rng = random.Random(6)
+    check_valuable_groups(spark, [(rng.randrange(60), rng.choice("abcdefé"), float(rng.choice([1, 2, 5, 40]))) for _ in range(260)], share)
+
+
+def test_short_baskets_are_written_once_and_their_groups_never(spark, written):
+    rng = random.Random(7)
+    lines = [(b, i, 1.0) for b in range(80) for i in rng.sample("abcdef", 3)]
+    assert max(map(len, check_valuable_groups(spark, lines, 0.01))) == 3
+    assert written == ["basket-values"] + ["group-values"] * 3
+
+
+def test_groups_of_many_items_start_from_written_occurrences(spark, written):
+    lines = [(b, i, float(n + 1)) for b in range(5) for n, i in enumerate("abcdefgh")]
+    assert len(check_valuable_groups(spark, lines, 0.01)) == 255
+    assert "group-occurrences" in written
+
+
+def test_occurrences_of_closed_groups_are_left_out(spark, written):
+    lines = [(b, i, 100.0 if i == "a" else 1.0) for b in range(5) for i in "abcd"]
+    check_valuable_groups(spark, lines, 0.5)
+    assert written == ["basket-values", "group-values", "group-occurrences"] + ["group-values"] * 3
+
+
+def test_valuable_groups_of_odd_lines(spark):
+    """Lines without a basket belong together, repeated lines all count, a line may be worth nothing."""
+    lines = [(None, "a", 3.0), (None, "b", 2.0), (1, "a", 3.0), (1, "a", 3.0), (1, "b", 0.0), (2, "", 4.0), (2, "b", 1.0), (3, "a", None), (3, "a", 1.0)]
+    assert check_valuable_groups(spark, lines, 0.1)["a", "b"] == (2, 11.0)
 
 
 def test_no_lines_give_no_group(spark):
